@@ -202,29 +202,29 @@ def ingest_game_date(wh: Warehouse, game_date: dt.date) -> DataFrame:
         "game_date date, n_games bigint, n_logs bigint")
 
 
-def fill_actuals(predictions: DataFrame, logs: DataFrame, games: DataFrame, game_date: dt.date) -> DataFrame:
-    """Predictions with NULL actual points filled from the logs of one date's games.
+def filled_actuals(predictions: DataFrame, logs: DataFrame, games: DataFrame, days) -> DataFrame:
+    """Predictions whose actual points are NULL and can now be filled from the
+    logs of the games on ``days`` (a date or a list of dates), with the filled
+    value. A stored actual is never overwritten, so those rows never appear.
 
-    A stored actual is never overwritten. Adds ``_filled`` marking changed rows.
+    Only predictions with a missing actual on those days are joined, never the
+    whole prediction store.
     """
-    day = games.where(F.col("game_date") == F.lit(game_date)).select("game_id")
-    pts = logs.join(day, "game_id", "left_semi").select("player_id", "game_id", F.col("pts").alias("_log_pts"))
-    joined = predictions.join(pts, ["player_id", "game_id"], "left")
-    filled = F.col("actual_pts").isNull() & F.col("_log_pts").isNotNull()
-    return joined.select(
-        *[F.when(filled, F.col("_log_pts")).otherwise(F.col("actual_pts")).alias("actual_pts")
-          if c == "actual_pts" else F.col(c) for c in predictions.columns],
-        filled.alias("_filled"))
+    days = days if isinstance(days, (list, tuple)) else [days]
+    day_games = games.where(F.col("game_date").isin(days)).select("game_id")
+    pts = (logs.join(day_games, "game_id", "left_semi")
+           .where(F.col("pts").isNotNull()).select("player_id", "game_id", F.col("pts").alias("_log_pts")))
+    open_rows = predictions.where(F.col("actual_pts").isNull()).join(day_games, "game_id", "left_semi")
+    return open_rows.join(pts, ["player_id", "game_id"], "inner").select(
+        *[F.col("_log_pts").cast("int").alias(c) if c == "actual_pts" else F.col(c) for c in predictions.columns])
 
 
-def backfill_actual_pts(wh: Warehouse, game_date: dt.date) -> int:
-    """Fill missing actuals of one date across all model runs; returns rows filled.
+def backfill_actual_pts(wh: Warehouse, days) -> int:
+    """Fill missing actuals of ``days`` across all model runs; returns rows filled.
 
     Only the prediction partitions (model runs) holding a filled row are rewritten.
     """
-    preds = wh["predictions"]
-    marked = fill_actuals(preds, wh["player_game_logs"], wh["games"], game_date)
-    changed = materialize(marked.where("_filled").drop("_filled"))
+    changed = materialize(filled_actuals(wh["predictions"], wh["player_game_logs"], wh["games"], days))
     n = changed.count()
     if n:
         upsert_into(wh, "predictions", changed)

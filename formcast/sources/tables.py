@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formcast import schemas
 
@@ -112,8 +113,12 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table with its fixed schema; storage-only columns are dropped."""
-        df = self.spark.read.parquet(self.location(name))
         schema = schemas.TABLES.get(name)
+        reader = self.spark.read
+        if schema is not None and self.written(name) and partition_expr(name) is not None:
+            # Partition values are key prefixes such as '00225': never infer them as numbers.
+            reader = reader.schema(T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType())]))
+        df = reader.parquet(self.location(name))
         if schema is None:
             return df.drop(PARTITION_COLUMN)
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -147,7 +152,7 @@ class Warehouse:
             return self.read(name)
         staging = f"{root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         out.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(out.schema).parquet(staging)
         staged.write.mode("overwrite").partitionBy(*parts).parquet(target)
         self._fs.delete(staging)
         return self.read(name)
@@ -165,7 +170,7 @@ class Warehouse:
             return self.overwrite(name, df)
         staging = f"{root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         out.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(out.schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(target))
         self._fs.delete(staging)
@@ -194,6 +199,7 @@ class Warehouse:
 
     def read_partitions(self, name: str, values: list[str]) -> DataFrame:
         """Only the given partitions of a written table (pruned at the scan)."""
-        df = self.spark.read.parquet(self._table_path(name)).where(F.col(PARTITION_COLUMN).isin(values))
         schema = schemas.TABLES[name]
+        stored = T.StructType(schema.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
+        df = self.spark.read.schema(stored).parquet(self._table_path(name)).where(F.col(PARTITION_COLUMN).isin(values))
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
