@@ -111,14 +111,15 @@ def _solver(n: int):
 
 def fit_folds(stats: DataFrame, ridges: DataFrame) -> DataFrame:
     """Coefficients per (stat, fold, trial) from fold statistics and each
-    trial's ridge penalty (``ridges``: stat, trial, ridge). Each group is one
-    small matrix solve; groups are bounded by the fold and trial counts."""
+    trial's ridge penalty (``ridges``: stat, trial, ridge). One group per stat
+    holds its folds x trials small matrices (bounded by the fold grid and the
+    trial count, never by rows), solved in one call."""
     n = len(DESIGN) + 2
     j = stats.join(F.broadcast(ridges), "stat")
     schema = T.StructType([T.StructField("stat", T.StringType()), T.StructField("fold", T.IntegerType()),
                            T.StructField("trial", T.IntegerType()),
                            T.StructField("beta", T.ArrayType(T.DoubleType()))])
-    return j.groupBy("stat", "fold", "trial").applyInPandas(_solver(n), schema)
+    return j.groupBy("stat").applyInPandas(_solver(n), schema)
 
 
 def predict_linear(beta: Column) -> Column:
