@@ -174,6 +174,18 @@ def season_means(pl: DataFrame) -> DataFrame:
     return pl.select("player_id", "game_id", *season_columns())
 
 
+def games_played(pl: DataFrame) -> DataFrame:
+    """Season game counter: earlier same-season games with points recorded, and
+    the cold-start flag below ``COLD_START_GAMES``."""
+    cols = season_columns()[-2:]
+    return pl.select("player_id", "game_id", "season", *cols)
+
+
+def matchup_context(pl: DataFrame) -> DataFrame:
+    """Home flag and opponent of each player game, from the player's team."""
+    return pl.select("player_id", "game_id", "team_id", "is_home", "opp_team_id")
+
+
 def rest_days(pl: DataFrame) -> DataFrame:
     return pl.select("player_id", "game_id", *rest_columns())
 
@@ -195,23 +207,54 @@ def build_features(logs: DataFrame, games: DataFrame, team_logs: DataFrame, as_o
     return wide.select(*FEATURE_COLUMNS)
 
 
-def complete_cases(features: DataFrame, stat: str) -> DataFrame:
-    """Training rows of one stat: target and all of that stat's inputs present."""
-    inputs = stat_inputs(stat)
-    kept = features.na.drop(subset=[stat, *inputs])
-    renamed = {f"roll5_{stat}": "roll5_s", f"roll10_{stat}": "roll10_s", f"season_avg_{stat}": "season_avg_s"}
-    fga = [F.col("roll5_fga"), F.col("roll10_fga")] if stat == "pts" else [
-        F.lit(None).cast("double"), F.lit(None).cast("double")]
-    return kept.select(
-        F.lit(stat).alias("stat"), "player_id", "game_id", "game_date",
-        F.col(stat).alias("y"),
-        *[F.col(k).alias(v) for k, v in renamed.items()],
-        "roll5_min", "roll10_min", "season_avg_min",
+def _stat_row(stat: str) -> Column:
+    """One stat's target and inputs under stat-neutral names; shot attempts
+    are inputs of points only and NULL for the other stats."""
+    fga = ([F.col("roll5_fga"), F.col("roll10_fga")] if stat == "pts"
+           else [F.lit(None).cast("double"), F.lit(None).cast("double")])
+    return F.struct(
+        F.lit(stat).alias("stat"), F.col(stat).alias("y"),
+        F.col(f"roll5_{stat}").alias("roll5_s"), F.col(f"roll10_{stat}").alias("roll10_s"),
+        F.col(f"season_avg_{stat}").alias("season_avg_s"),
+        F.col("roll5_min").alias("roll5_min"), F.col("roll10_min").alias("roll10_min"),
+        F.col("season_avg_min").alias("season_avg_min"),
         fga[0].alias("roll5_fga"), fga[1].alias("roll10_fga"),
-        *CONTEXT_COLUMNS,
+        *[F.col(c).alias(c) for c in CONTEXT_COLUMNS],
     )
 
 
+STAT_SET_COLUMNS = ("stat", "player_id", "game_id", "game_date", "y", "roll5_s", "roll10_s", "season_avg_s",
+                    "roll5_min", "roll10_min", "season_avg_min", "roll5_fga", "roll10_fga", *CONTEXT_COLUMNS)
+
+
+def stat_feature_set(features: DataFrame, stats=STATS) -> DataFrame:
+    """Every feature row once per stat, with that stat's target and model inputs.
+
+    All stats come out of one scan of the feature matrix (an ``inline`` of one
+    struct per stat), so stacking four stats never recomputes the matrix.
+    """
+    rows = F.array(*[_stat_row(s) for s in stats])
+    return features.select("player_id", "game_id", "game_date", F.inline(rows)).select(*STAT_SET_COLUMNS)
+
+
+def is_complete() -> Column:
+    """Target and every input of the row's stat present (shot attempts only for points)."""
+    common = ["y", "roll5_s", "roll10_s", "season_avg_s", "roll5_min", "roll10_min", "season_avg_min",
+              *CONTEXT_COLUMNS]
+    cond = F.lit(True)
+    for c in common:
+        cond = cond & F.col(c).isNotNull()
+    fga = F.col("roll5_fga").isNotNull() & F.col("roll10_fga").isNotNull()
+    return cond & ((F.col("stat") != "pts") | fga)
+
+
+def complete_cases(features: DataFrame, stat: str | None = None) -> DataFrame:
+    """Training rows: feature rows with the target and all of the stat's inputs
+    present, for one stat or (``stat=None``) all four in one pass."""
+    stats = STATS if stat is None else (stat,)
+    return stat_feature_set(features, stats).where(is_complete())
+
+
 def feature_profile(features: DataFrame) -> DataFrame:
     """Rows, distinct players and missing share of every feature column, in one pass."""
     cols = list(FEATURE_COLUMNS)

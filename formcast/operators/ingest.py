@@ -91,22 +91,50 @@ def logs_with_valid_game(merged: DataFrame, games: DataFrame) -> DataFrame:
     return merged.join(games.select("game_id"), "game_id", "left_semi").select(*LOG_COLUMNS)
 
 
-def load_roster(roster: DataFrame, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
-    """Roster players whose career overlaps [first_year, last_year], normalised.
+def career_overlap(roster: DataFrame, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
+    """Roster rows whose career overlaps [first_year, last_year].
 
-    Years are read as numbers ('2021.0' is 2021); an unparseable year drops the
-    row. A repeated id keeps its row with the greatest display name.
+    Years are read as numbers ('2021.0' is 2021); an unparseable year drops the row.
     """
     from_y = F.expr("try_cast(FROM_YEAR AS DOUBLE)")
     to_y = F.expr("try_cast(TO_YEAR AS DOUBLE)")
-    kept = roster.where(from_y.isNotNull() & to_y.isNotNull()
-                        & (from_y <= last_year) & (to_y >= first_year))
+    return roster.where(from_y.isNotNull() & to_y.isNotNull() & (from_y <= last_year) & (to_y >= first_year))
+
+
+def normalize_roster(roster: DataFrame) -> DataFrame:
+    """Player id, display name and active flag (roster status 1) of each roster row."""
     active = F.coalesce(F.col("ROSTERSTATUS") == 1, F.lit(False))
-    best = kept.groupBy("PERSON_ID").agg(
-        F.max(F.struct(F.col("DISPLAY_FIRST_LAST").alias("name"), active.alias("active"))).alias("b"))
-    return best.select(F.col("PERSON_ID").alias("player_id"),
-                       F.col("b.name").alias("full_name"),
-                       F.col("b.active").alias("is_active"))
+    return roster.select(F.col("PERSON_ID").alias("player_id"),
+                         F.col("DISPLAY_FIRST_LAST").alias("full_name"),
+                         active.alias("is_active"))
+
+
+def load_roster(roster: DataFrame, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
+    """Roster players whose career overlaps [first_year, last_year], normalised.
+
+    A repeated id keeps its row with the greatest (name, active flag), as an
+    aggregate that combines map-side.
+    """
+    rows = normalize_roster(career_overlap(roster, first_year, last_year))
+    best = rows.groupBy("player_id").agg(F.max(F.struct("full_name", "is_active")).alias("b"))
+    return best.select("player_id", F.col("b.full_name").alias("full_name"), F.col("b.is_active").alias("is_active"))
+
+
+def box_scores_between(box_scores: DataFrame, season: str | None = None, date_from=None, date_to=None,
+                       season_type: str | None = None) -> DataFrame:
+    """Feed rows of a season and/or a date range and season type; every filter
+    is optional and all of them reach the scan as plain predicates."""
+    out = box_scores
+    if season is not None:
+        out = out.where(F.col("SEASON_YEAR") == season)
+    if season_type is not None:
+        out = out.where(F.col("season_type") == season_type)
+    day = F.try_to_date(F.substring("GAME_DATE", 1, 10))
+    if date_from is not None:
+        out = out.where(day >= F.lit(date_from))
+    if date_to is not None:
+        out = out.where(day <= F.lit(date_to))
+    return out
 
 
 def clean_team_ratings(ratings: DataFrame) -> DataFrame:

@@ -71,6 +71,15 @@ SELECT player_id, game_id, CAST({_REST} AS INTEGER) AS rest_days,
 FROM (SELECT *, date_diff('day', lag(game_date) OVER (PARTITION BY player_id ORDER BY game_date, game_id), game_date) AS gap FROM pl)
 """
 
+GAMES_PLAYED_SQL = _LOGS_AS_OF_SQL + f"""
+SELECT player_id, game_id, season,
+       CAST(count(pts) {_SEASON_W} AS INTEGER) AS games_played_season,
+       CASE WHEN count(pts) {_SEASON_W} < 10 THEN 1 ELSE 0 END AS is_cold_start
+FROM pl
+"""
+
+MATCHUP_CONTEXT_SQL = _LOGS_AS_OF_SQL + "SELECT player_id, game_id, team_id, is_home, opp_team_id FROM pl"
+
 OPPONENT_FEATURES_SQL = _LOGS_AS_OF_SQL + """
 SELECT pl.player_id, pl.game_id, pl.opp_team_id,
        tl.def_rating AS opp_def_rating_roll10, tl.pace AS opp_pace_roll10
@@ -111,6 +120,13 @@ WHERE pts IS NOT NULL AND roll5_pts IS NOT NULL AND roll10_pts IS NOT NULL AND s
   AND rest_days IS NOT NULL AND opp_def_rating_roll10 IS NOT NULL AND opp_pace_roll10 IS NOT NULL
 """
 
+STAT_FEATURE_SET_SQL = _FEATURES_CTE + " UNION ALL ".join(f"""
+SELECT '{s}' AS stat, player_id, game_id, game_date, {s} AS y, roll5_{s} AS roll5_s, roll10_{s} AS roll10_s,
+       season_avg_{s} AS season_avg_s, roll5_min, roll10_min, season_avg_min,
+       {"roll5_fga, roll10_fga" if s == "pts" else "CAST(NULL AS DOUBLE) AS roll5_fga, CAST(NULL AS DOUBLE) AS roll10_fga"},
+       games_played_season, rest_days, is_back_to_back, is_home, opp_def_rating_roll10, opp_pace_roll10, is_cold_start
+FROM fm""" for s in ("pts", "reb", "ast", "fg3m"))
+
 FEATURE_PROFILE_SQL = _FEATURES_CTE + """
 SELECT column_name, (SELECT count(*) FROM fm) AS n_rows, (SELECT count(DISTINCT player_id) FROM fm) AS n_players,
        round(missing / (SELECT count(*) FROM fm), 3) AS missing_frac
@@ -168,6 +184,14 @@ def rest_days(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ft.rest_days(player_logs_as_of(spark, root, as_of))
 
 
+def games_played(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return ft.games_played(player_logs_as_of(spark, root, as_of))
+
+
+def matchup_context(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return ft.matchup_context(player_logs_as_of(spark, root, as_of))
+
+
 def opponent_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ft.opponent_features(player_logs_as_of(spark, root, as_of), team_logs_as_of(spark, root, as_of))
 
@@ -192,6 +216,11 @@ def complete_cases(spark: SparkSession, root: str, stat: str = "pts", as_of=None
     return ft.complete_cases(feature_matrix(spark, root, as_of), stat)
 
 
+def stat_feature_set(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each stat's target and model inputs for every feature row, stacked."""
+    return ft.stat_feature_set(feature_matrix(spark, root, as_of))
+
+
 def feature_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ft.feature_profile(feature_matrix(spark, root, as_of))
 

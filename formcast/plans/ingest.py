@@ -18,8 +18,11 @@ from formcast.operators.features import game_sides
 from formcast.plans.common import as_date, latest_game_date, next_slate_date, reader, writer
 from formcast.plans.store import materialize, upsert_into
 from formcast.schemas import FEED_MEASURES
+from formcast.sources.feeds import read_feed
 from formcast.sources.tables import Warehouse
 
+STORED_TABLES = ("games", "players", "player_game_logs", "team_game_logs", "model_runs", "predictions")
+
 # ---------------------------------------------------------------- SQL checks
 # NaN is recognised by its text form, which holds for every NaN bit pattern.
 
@@ -135,6 +138,22 @@ WHERE NOT EXISTS (SELECT 1 FROM tgr WHERE tgr.team_id = t.team_id AND tgr.game_i
 UNION ALL SELECT * FROM tgr
 """
 
+READ_BOX_SCORES_SQL = "SELECT * FROM box_scores"
+
+READ_ROSTER_SQL = "SELECT * FROM roster_feed"
+
+READ_TEAM_RATINGS_SQL = "WITH " + _RATINGS_SQL + " SELECT * FROM ratings"
+
+CAREER_OVERLAP_SQL = """
+SELECT * FROM roster_feed
+WHERE TRY_CAST(FROM_YEAR AS DOUBLE) <= 2025 AND TRY_CAST(TO_YEAR AS DOUBLE) >= 2020
+"""
+
+NORMALIZE_ROSTER_SQL = """
+SELECT PERSON_ID AS player_id, DISPLAY_FIRST_LAST AS full_name, coalesce(ROSTERSTATUS = 1, false) AS is_active
+FROM roster_feed
+"""
+
 READ_SCHEDULE_SQL = """
 SELECT GAME_ID AS game_id, game_date, min(HOME_TEAM_ID) AS home_team_id,
        arg_min(VISITOR_TEAM_ID, (HOME_TEAM_ID, VISITOR_TEAM_ID)) AS away_team_id
@@ -306,6 +325,52 @@ def with_prediction_ids(stored: DataFrame, rows: DataFrame, max_tries: int = 4)
 # ------------------------------------------------------------ query functions
 
 
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Bootstrap a warehouse: create each stored table that ``root`` lacks, as an
+    empty table with its fixed schema, and report which already existed."""
+    wh = writer(spark, root, "create")
+    made = wh.create_missing(STORED_TABLES)
+    rows = [(name, not created, created, len(wh[name].columns)) for name, created in made]
+    return spark.createDataFrame(rows, "table_name string, existed boolean, created boolean, n_columns int")
+
+
+def read_box_scores(spark: SparkSession, root: str, season: str | None = None, date_from=None, date_to=None,
+                    season_type: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Landed box-score rows of a season and/or a date range and season type
+    (all rows by default), read with the feed's fixed schema."""
+    path = reader(spark, root).location("box_scores")
+    return ing.box_scores_between(read_feed(spark, path, "box_scores", fmt), season,
+                                  as_date(date_from), as_date(date_to), season_type)
+
+
+def read_roster(spark: SparkSession, root: str, current_only: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Roster rows; with ``current_only``, players whose career reaches the
+    season of the latest stored game."""
+    wh = reader(spark, root)
+    roster = read_feed(spark, wh.location("roster_feed"), "roster_feed", fmt)
+    if not current_only:
+        return roster
+    latest = latest_game_date(wh["games"])
+    year = int(season_of(latest)[:4])
+    return ing.career_overlap(roster, year, year)
+
+
+def read_team_ratings(spark: SparkSession, root: str, season: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """One cleaned ratings row per team and season (of one season if given)."""
+    ratings = read_feed(spark, reader(spark, root).location("team_ratings"), "team_ratings", fmt)
+    if season is not None:
+        ratings = ratings.where(F.col("season") == season)
+    return ing.clean_team_ratings(ratings)
+
+
+def career_overlap(spark: SparkSession, root: str, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
+    return ing.career_overlap(reader(spark, root)["roster_feed"], first_year, last_year)
+
+
+def normalize_roster(spark: SparkSession, root: str) -> DataFrame:
+    return ing.normalize_roster(reader(spark, root)["roster_feed"])
+
+
 def normalize_box_scores(spark: SparkSession, root: str) -> DataFrame:
     return ing.normalize_box_scores(reader(spark, root)["box_scores"])
 

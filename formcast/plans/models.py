@@ -42,11 +42,8 @@ def feature_table(wh: Warehouse, as_of=None) -> DataFrame:
 
 
 def all_complete_cases(features: DataFrame, stats=STATS) -> DataFrame:
-    out = None
-    for s in stats:
-        c = ft.complete_cases(features, s)
-        out = c if out is None else out.unionByName(c)
-    return out
+    """Complete training rows of every stat, from one scan of the features."""
+    return ft.stat_feature_set(features, stats).where(ft.is_complete())
 
 
 # ------------------------------------------------------------ library jobs
@@ -230,6 +227,13 @@ def tune_params(spark: SparkSession, root: str, trials: int = tr.TRIALS) -> Data
     return tr.search_settings(cases, folds, tr.draw_trials(trials))
 
 
+def prune_trials(spark: SparkSession, root: str, trials: int = tr.TRIALS) -> DataFrame:
+    """Median early stopping replayed over the settings search's fold errors."""
+    cases = _cases(spark, root)
+    folds = val.walk_forward_folds(cases)
+    return tr.prune_trials(tr.trial_errors(cases, folds, tr.draw_trials(trials)))
+
+
 def fit_model(spark: SparkSession, root: str) -> DataFrame:
     """Final regressor per stat on all complete rows, saved under the warehouse."""
     wh = writer(spark, root, "fit")

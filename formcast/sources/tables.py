@@ -111,6 +111,32 @@ class Warehouse:
                 return candidate
         raise FileNotFoundError(f"table {name} not found under {self.seed}")
 
+    def exists(self, name: str) -> bool:
+        """Whether the table can be read, from this warehouse or its seed."""
+        try:
+            self.location(name)
+            return True
+        except FileNotFoundError:
+            return False
+
+    def create_missing(self, names) -> list[tuple[str, bool]]:
+        """Write an empty table with its fixed schema for every name that has
+        no table yet; ``(name, created)`` per name. Fails if a table is still
+        missing afterwards."""
+        self._require_root()
+        out = []
+        for name in names:
+            created = not self.exists(name)
+            if created:
+                empty = self.spark.createDataFrame([], schemas.TABLES[name])
+                out_df, parts = self._with_partition(name, empty)
+                out_df.write.mode("errorifexists").partitionBy(*parts).parquet(self._table_path(name))
+            out.append((name, created))
+        missing = [n for n in names if not self.exists(n)]
+        if missing:
+            raise RuntimeError(f"tables still missing after creation: {missing}")
+        return out
+
     def read(self, name: str) -> DataFrame:
         """The table with its fixed schema; storage-only columns are dropped."""
         schema = schemas.TABLES.get(name)

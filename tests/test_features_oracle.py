@@ -11,9 +11,12 @@ CASES = [
     (q.rolling_means, q.ROLLING_MEANS_SQL),
     (q.season_means, q.SEASON_MEANS_SQL),
     (q.rest_days, q.REST_DAYS_SQL),
+    (q.games_played, q.GAMES_PLAYED_SQL),
+    (q.matchup_context, q.MATCHUP_CONTEXT_SQL),
     (q.opponent_features, q.OPPONENT_FEATURES_SQL),
     (q.build_features, q.BUILD_FEATURES_SQL),
     (q.complete_cases, q.COMPLETE_CASES_SQL),
+    (q.stat_feature_set, q.STAT_FEATURE_SET_SQL),
     (q.feature_profile, q.FEATURE_PROFILE_SQL),
     (q.baseline_mae, q.BASELINE_MAE_SQL),
 ]

@@ -4,6 +4,11 @@ from formcast.plans import ingest as q
 from tests.compare import assert_same_rows
 
 CASES = [
+    (q.read_box_scores, q.READ_BOX_SCORES_SQL),
+    (q.read_roster, q.READ_ROSTER_SQL),
+    (q.read_team_ratings, q.READ_TEAM_RATINGS_SQL),
+    (q.career_overlap, q.CAREER_OVERLAP_SQL),
+    (q.normalize_roster, q.NORMALIZE_ROSTER_SQL),
     (q.normalize_box_scores, q.NORMALIZE_BOX_SCORES_SQL),
     (q.merge_feeds, q.MERGE_FEEDS_SQL),
     (q.derive_games, q.DERIVE_GAMES_SQL),
