@@ -59,14 +59,6 @@ def all_inputs() -> list[str]:
     return seen
 
 
-def player_order() -> Window:
-    return Window.partitionBy("player_id").orderBy("game_date", "game_id")
-
-
-def season_order() -> Window:
-    return Window.partitionBy("player_id", "season").orderBy("game_date", "game_id")
-
-
 def newest_first(*keys: str) -> Window:
     return Window.partitionBy(*keys).orderBy(F.col("game_date").desc(), F.col("game_id").desc())
 
@@ -145,40 +137,119 @@ def logs_in_context(logs: DataFrame, games: DataFrame, team_logs: DataFrame, as_
     )
 
 
-def rolling_columns() -> list[Column]:
-    wp = player_order()
-    return [F.avg(c).over(wp.rowsBetween(-n, -1)).alias(f"roll{n}_{c}")
-            for c in ROLL_COLUMNS for n in ROLL_WINDOWS]
+# A player's timeline is cut into chunks of this many days. Window work is
+# partitioned by (player, chunk), so one player's history spreads over many
+# tasks instead of landing in one; a chunk holds at most this many days of games.
+CHUNK_DAYS = 91
+HALO = max(ROLL_WINDOWS)
+_CHUNK = "_chunk"
+_KIND_HALO, _KIND_ROW, _KIND_CARRY = 0, 1, 2
+
 
+def _chunk_of(date: Column, chunk_days: int) -> Column:
+    return F.floor(F.datediff(date, F.lit(dt.date(1970, 1, 1))) / chunk_days).cast("int")
 
-def season_columns() -> list[Column]:
-    ws = season_order().rowsBetween(Window.unboundedPreceding, -1)
-    gp = F.count("pts").over(ws).cast("int")
-    return ([F.avg(c).over(ws).alias(f"season_avg_{c}") for c in SEASON_COLUMNS]
-            + [gp.alias("games_played_season"),
-               flag(gp < COLD_START_GAMES).alias("is_cold_start")])
 
+def _halo_rows(rows: DataFrame) -> DataFrame:
+    """For every chunk, the player's last ``HALO`` games before it.
 
-def rest_columns() -> list[Column]:
-    gap = F.datediff(F.col("game_date"), F.lag("game_date").over(player_order()))
+    The newest ``HALO`` games of each chunk are kept with a row-number limit,
+    which Spark also applies on each map task before the shuffle; only those
+    move on, to a per-player window over chunks, where the previous ``HALO``
+    chunks hold every game a chunk can look back to (a chunk holds at least
+    one game).
+    """
+    keys = ["player_id", _CHUNK]
+    newest = Window.partitionBy(*keys).orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    tails = (rows.select(*keys, "game_date", "game_id", *ROLL_COLUMNS)
+             .withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= HALO)
+             .groupBy(*keys)
+             .agg(F.collect_list(F.struct("game_date", "game_id", *ROLL_COLUMNS)).alias("_tail")))
+    earlier = Window.partitionBy("player_id").orderBy(_CHUNK).rowsBetween(-HALO, -1)
+    prev = tails.select(*keys, F.array_sort(F.flatten(F.collect_list("_tail").over(earlier))).alias("_prev"))
+    last = F.slice("_prev", F.greatest(F.size("_prev") - HALO + 1, F.lit(1)), HALO)
+    return prev.select(*keys, F.inline(last)).withColumn("_kind", F.lit(_KIND_HALO))
+
+
+def _carry_rows(rows: DataFrame) -> DataFrame:
+    """For every chunk and season in it, the season's sums and value counts
+    over the player's earlier chunks. Chunk sums combine map-side; only one
+    row per (player, season, chunk) moves on."""
+    keys = ["player_id", "season", _CHUNK]
+    per = rows.groupBy(*keys).agg(
+        *[F.sum(c).cast("double").alias(f"_s_{c}") for c in SEASON_COLUMNS],
+        *[F.count(c).alias(f"_n_{c}") for c in SEASON_COLUMNS])
+    before = Window.partitionBy("player_id", "season").orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per.select(*keys,
+                         *[F.sum(f"_s_{c}").over(before).alias(f"_s_{c}") for c in SEASON_COLUMNS],
+                         *[F.sum(f"_n_{c}").over(before).alias(f"_n_{c}") for c in SEASON_COLUMNS])
+    return carried.where(F.col("_n_pts").isNotNull()).withColumn("_kind", F.lit(_KIND_CARRY))
+
+
+def timeline_features(base: DataFrame, chunk_days: int = CHUNK_DAYS, partitions: int | None = None,
+                      materialize: bool = True) -> DataFrame:
+    """``base`` rows plus every window feature: rolling means, season means,
+    season game counter, cold-start flag, rest days and back-to-back flag.
+
+    Each feature of a game uses only the player's earlier games, ordered by
+    ``game_date`` then ``game_id``. Rows are shuffled once, by (player, chunk),
+    into ``partitions`` parts (default: the session's shuffle partitions);
+    each chunk also receives its halo (the player's last games before it, for
+    the rolling frames and the rest gap) and one carry row per season (sums and
+    counts of the earlier chunks, for the season means). The windows then run
+    inside (player, chunk) groups, exactly as over the whole timeline.
+    """
+    spark = base.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = base.withColumn(_CHUNK, _chunk_of(F.col("game_date"), chunk_days))
+    if materialize:
+        # The joined rows feed three branches; cut them once in the cluster's
+        # shared checkpoint folder instead of joining the logs to games three times.
+        rows = rows.checkpoint(eager=True)
+    real = rows.withColumn("_kind", F.lit(_KIND_ROW)).withColumns(
+        {**{f"_s_{c}": F.col(c).cast("double") for c in SEASON_COLUMNS},
+         **{f"_n_{c}": F.col(c).isNotNull().cast("long") for c in SEASON_COLUMNS}})
+    # One shuffle by (player, chunk) serves both window specs below, whose
+    # partition keys extend it.
+    stacked = (real.unionByName(_halo_rows(rows), allowMissingColumns=True)
+               .unionByName(_carry_rows(rows), allowMissingColumns=True)
+               .repartition(parts, "player_id", _CHUNK))
+    lane = Window.partitionBy("player_id", _CHUNK, F.col("_kind") == _KIND_CARRY).orderBy("game_date", "game_id")
+    season_lane = F.when(F.col("_kind") != _KIND_HALO, F.col("season"))
+    ws = (Window.partitionBy("player_id", _CHUNK, season_lane)
+          .orderBy(F.col("_kind").desc(), "game_date", "game_id")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    roll = [F.avg(c).over(lane.rowsBetween(-n, -1)).alias(f"roll{n}_{c}")
+            for c in ROLL_COLUMNS for n in ROLL_WINDOWS]
+    n_of = {c: F.sum(f"_n_{c}").over(ws) for c in SEASON_COLUMNS}
+    season = [F.when(n_of[c] > 0, F.sum(f"_s_{c}").over(ws) / n_of[c]).alias(f"season_avg_{c}")
+              for c in SEASON_COLUMNS]
+    gp = F.coalesce(n_of["pts"], F.lit(0)).cast("int")
+    gap = F.datediff(F.col("game_date"), F.lag("game_date").over(lane))
     rest = F.when(gap > REST_CAP, REST_CAP).otherwise(gap).cast("int")
-    return [rest.alias("rest_days"), flag(rest == 1).alias("is_back_to_back")]
+    out = stacked.select(
+        *base.columns, "_kind", *roll, *season,
+        gp.alias("games_played_season"), flag(gp < COLD_START_GAMES).alias("is_cold_start"),
+        rest.alias("rest_days"), flag(rest == 1).alias("is_back_to_back"))
+    return out.where(F.col("_kind") == _KIND_ROW).drop("_kind")
+
+
+ROLL_OUTPUT = [f"roll{n}_{c}" for n in ROLL_WINDOWS for c in ROLL_COLUMNS]
+SEASON_OUTPUT = [*[f"season_avg_{c}" for c in SEASON_COLUMNS], "games_played_season", "is_cold_start"]
 
 
 def rolling_means(pl: DataFrame) -> DataFrame:
-    order = [f"roll{n}_{c}" for n in ROLL_WINDOWS for c in ROLL_COLUMNS]
-    return pl.select("player_id", "game_id", *rolling_columns()).select("player_id", "game_id", *order)
+    return timeline_features(pl).select("player_id", "game_id", *ROLL_OUTPUT)
 
 
 def season_means(pl: DataFrame) -> DataFrame:
-    return pl.select("player_id", "game_id", *season_columns())
+    return timeline_features(pl).select("player_id", "game_id", *SEASON_OUTPUT)
 
 
 def games_played(pl: DataFrame) -> DataFrame:
     """Season game counter: earlier same-season games with points recorded, and
     the cold-start flag below ``COLD_START_GAMES``."""
-    cols = season_columns()[-2:]
-    return pl.select("player_id", "game_id", "season", *cols)
+    return timeline_features(pl).select("player_id", "game_id", "season", "games_played_season", "is_cold_start")
 
 
 def matchup_context(pl: DataFrame) -> DataFrame:
@@ -187,7 +258,7 @@ def matchup_context(pl: DataFrame) -> DataFrame:
 
 
 def rest_days(pl: DataFrame) -> DataFrame:
-    return pl.select("player_id", "game_id", *rest_columns())
+    return timeline_features(pl).select("player_id", "game_id", "rest_days", "is_back_to_back")
 
 
 def opponent_features(pl: DataFrame, tl: DataFrame) -> DataFrame:
@@ -200,11 +271,11 @@ def opponent_features(pl: DataFrame, tl: DataFrame) -> DataFrame:
             .select("player_id", "game_id", "opp_team_id", "opp_def_rating_roll10", "opp_pace_roll10"))
 
 
-def build_features(logs: DataFrame, games: DataFrame, team_logs: DataFrame, as_of=None) -> DataFrame:
+def build_features(logs: DataFrame, games: DataFrame, team_logs: DataFrame, as_of=None,
+                   chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """The 32-column pre-game feature matrix, one row per player game."""
     base = logs_in_context(logs, games, team_logs, as_of)
-    wide = base.select("*", *rolling_columns(), *season_columns(), *rest_columns())
-    return wide.select(*FEATURE_COLUMNS)
+    return timeline_features(base, chunk_days).select(*FEATURE_COLUMNS)
 
 
 def _stat_row(stat: str) -> Column:
