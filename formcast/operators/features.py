@@ -146,6 +146,13 @@ _CHUNK = "_chunk"
 _KIND_HALO, _KIND_ROW, _KIND_CARRY = 0, 1, 2
 
 
+def _exact(c: str) -> Column:
+    """A season-sum operand whose sums are exact, so season means do not depend
+    on the order in which partial sums meet: counts of points and the like as
+    longs, fractional minutes as decimals."""
+    return F.col(c).cast("decimal(38,18)" if c == "min" else "long")
+
+
 def _chunk_of(date: Column, chunk_days: int) -> Column:
     return F.floor(F.datediff(date, F.lit(dt.date(1970, 1, 1))) / chunk_days).cast("int")
 
@@ -177,7 +184,7 @@ def _carry_rows(rows: DataFrame) -> DataFrame:
     row per (player, season, chunk) moves on."""
     keys = ["player_id", "season", _CHUNK]
     per = rows.groupBy(*keys).agg(
-        *[F.sum(c).cast("double").alias(f"_s_{c}") for c in SEASON_COLUMNS],
+        *[F.sum(_exact(c)).alias(f"_s_{c}") for c in SEASON_COLUMNS],
         *[F.count(c).alias(f"_n_{c}") for c in SEASON_COLUMNS])
     before = Window.partitionBy("player_id", "season").orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = per.select(*keys,
@@ -207,7 +214,7 @@ def timeline_features(base: DataFrame, chunk_days: int = CHUNK_DAYS, partitions:
         # shared checkpoint folder instead of joining the logs to games three times.
         rows = rows.checkpoint(eager=True)
     real = rows.withColumn("_kind", F.lit(_KIND_ROW)).withColumns(
-        {**{f"_s_{c}": F.col(c).cast("double") for c in SEASON_COLUMNS},
+        {**{f"_s_{c}": _exact(c) for c in SEASON_COLUMNS},
          **{f"_n_{c}": F.col(c).isNotNull().cast("long") for c in SEASON_COLUMNS}})
     # One shuffle by (player, chunk) serves both window specs below, whose
     # partition keys extend it.
@@ -222,7 +229,7 @@ def timeline_features(base: DataFrame, chunk_days: int = CHUNK_DAYS, partitions:
     roll = [F.avg(c).over(lane.rowsBetween(-n, -1)).alias(f"roll{n}_{c}")
             for c in ROLL_COLUMNS for n in ROLL_WINDOWS]
     n_of = {c: F.sum(f"_n_{c}").over(ws) for c in SEASON_COLUMNS}
-    season = [F.when(n_of[c] > 0, F.sum(f"_s_{c}").over(ws) / n_of[c]).alias(f"season_avg_{c}")
+    season = [F.when(n_of[c] > 0, F.sum(f"_s_{c}").over(ws).cast("double") / n_of[c]).alias(f"season_avg_{c}")
               for c in SEASON_COLUMNS]
     gp = F.coalesce(n_of["pts"], F.lit(0)).cast("int")
     gap = F.datediff(F.col("game_date"), F.lag("game_date").over(lane))

@@ -24,6 +24,7 @@ from formcast.operators import registry as reg
 from formcast.operators import training as tr
 from formcast.operators import validation as val
 from formcast.plans.common import as_date, latest_game_date, reader, scalar, writer
+from formcast.plans.store import materialize
 from formcast.schemas import MODEL_RUNS
 from formcast.sources.tables import Warehouse
 
@@ -201,11 +202,18 @@ def retrain_all(wh: Warehouse, as_of=None, trials: int = tr.TRIALS, settings: di
 # ------------------------------------------------------------ query functions
 
 
-def _cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def _features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The feature matrix, checkpointed: every model query reads it several times."""
     wh = reader(spark, root)
     games = wh["games"]
     day = as_date(as_of) or latest_game_date(games)
-    return all_complete_cases(ft.build_features(wh["player_game_logs"], games, wh["team_game_logs"], day))
+    return materialize(ft.build_features(wh["player_game_logs"], games, wh["team_game_logs"], day))
+
+
+def _cases(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Complete training rows of every stat, checkpointed once: fold bounds,
+    fold statistics and validation rows all read them."""
+    return materialize(all_complete_cases(_features(spark, root, as_of)))
 
 
 def walk_forward_folds(spark: SparkSession, root: str, fold_days: int = val.FOLD_DAYS,
@@ -241,10 +249,8 @@ def fit_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_gate(spark: SparkSession, root: str) -> DataFrame:
-    wh = reader(spark, root)
-    games = wh["games"]
-    feats = ft.build_features(wh["player_game_logs"], games, wh["team_game_logs"], latest_game_date(games))
-    cases = all_complete_cases(feats)
+    feats = _features(spark, root)
+    cases = materialize(all_complete_cases(feats))
     errs, _ = val.walk_forward_cv(cases, val.walk_forward_folds(cases))
     base = ft.baseline_mae(feats).select("stat", "season_avg_mae", "roll10_mae")
     return val.baseline_gate(val.headline(errs).select("stat", "cv_mae"), base)
