@@ -51,10 +51,22 @@ def all_complete_cases(features: DataFrame, stats=STATS) -> DataFrame:
 
 
 def cross_validate(cases: DataFrame, folds: DataFrame, ridge: float = 0.0,
-                   wh: Warehouse | None = None) -> tuple[DataFrame, DataFrame]:
+                   wh: Warehouse | None = None, learner: str = "linear",
+                   settings: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-fold errors and residuals; residuals are written as a table when a
-    writable warehouse is given."""
-    errs, res = val.walk_forward_cv(cases, folds, ridge)
+    writable warehouse is given.
+
+    ``learner`` is ``"linear"`` (least squares with an optional ridge penalty,
+    every fold in one pass) or ``"trees"`` (one boosted-tree fit per fold with
+    ``settings``, early-stopped on the fold's validation rows).
+    """
+    if learner == "trees":
+        res = tr.tree_fold_residuals(cases, folds, settings)
+        errs = val.fold_errors(res.withColumn("trial", F.lit(0))).select("stat", "fold", "mae", "n_val")
+    elif learner == "linear":
+        errs, res = val.walk_forward_cv(cases, folds, ridge)
+    else:
+        raise ValueError(f"unknown learner {learner!r}; expected 'linear' or 'trees'")
     if wh is not None and wh.root is not None:
         path = f"{wh.root}/cv_residuals"
         res.write.mode("overwrite").partitionBy("stat").parquet(path)
@@ -221,12 +233,14 @@ def walk_forward_folds(spark: SparkSession, root: str, fold_days: int = val.FOLD
     return val.walk_forward_folds(_cases(spark, root), fold_days, min_train_days, as_date(val_start_date))
 
 
-def walk_forward_cv(spark: SparkSession, root: str) -> DataFrame:
-    """Per-fold validation error of every stat; residuals kept as a table."""
+def walk_forward_cv(spark: SparkSession, root: str, learner: str = "linear",
+                    settings: dict | None = None) -> DataFrame:
+    """Per-fold validation error of every stat; residuals kept as a table.
+    ``learner="trees"`` validates the boosted-tree regressor fold by fold."""
     wh = writer(spark, root, "walk-forward")
     cases = all_complete_cases(feature_table(wh))
     folds = val.walk_forward_folds(cases)
-    return cross_validate(cases, folds, wh=wh)[0]
+    return cross_validate(cases, folds, wh=wh, learner=learner, settings=settings)[0]
 
 
 def tune_params(spark: SparkSession, root: str, trials: int = tr.TRIALS) -> DataFrame:

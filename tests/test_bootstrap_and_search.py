@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.operators import training as tr
 from formcast.plans import ingest
@@ -137,3 +138,35 @@ def test_prune_trials_matches_brute_force(spark):
         assert r["best_so_far"] <= r["mae"] + 1e-12
         if r["pruned"]:
             assert r["best_so_far"] > r["median_finished"]
+
+
+def test_tree_learner_walk_forward(spark):
+    import datetime as dt
+
+    from formcast.operators import validation as val
+    from formcast.operators.features import STAT_SET_COLUMNS
+
+    # Made-up training rows: 60 days, 6 rows a day, a constant target of 7.
+    start = dt.date(2024, 1, 1)
+    rows = []
+    for d in range(60):
+        for k in range(6):
+            x = float((d * 6 + k) % 11)
+            rows.append(("reb", 100 + k, f"g{d:03d}{k}", start + dt.timedelta(days=d), 7,
+                         x, x + 1, x / 2, 20.0 + k, 21.0, 22.0, None, None, d % 30, 2, 0, k % 2, 110.0, 99.0, 0))
+    schema = ("stat string, player_id long, game_id string, game_date date, y int, roll5_s double, "
+              "roll10_s double, season_avg_s double, roll5_min double, roll10_min double, season_avg_min double, "
+              "roll5_fga double, roll10_fga double, games_played_season int, rest_days int, is_back_to_back int, "
+              "is_home int, opp_def_rating_roll10 double, opp_pace_roll10 double, is_cold_start int")
+    cases = spark.createDataFrame(rows, schema).select(*STAT_SET_COLUMNS)
+    folds = val.walk_forward_folds(cases, fold_days=10, min_train_days=20)
+    settings = dict(tr.DEFAULT_SETTINGS, n_estimators=3)
+    res = tr.tree_fold_residuals(cases, folds, settings)
+    errs = val.fold_errors(res.withColumn("trial", F.lit(0))).collect()
+    kept = {r["fold"]: r for r in folds.collect()}
+    assert {r["fold"] for r in errs} == set(kept)
+    for r in errs:
+        assert r["n_val"] == kept[r["fold"]]["n_val"]
+        assert 0 <= r["mae"] < 1e-6
+    for r in res.collect():
+        assert r["game_date"] > kept[r["fold"]]["cutoff"]
