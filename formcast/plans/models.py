@@ -167,10 +167,15 @@ def model_error(wh: Warehouse, features: DataFrame, stats=STATS) -> DataFrame:
 
 
 def retrain_all(wh: Warehouse, as_of=None, trials: int = tr.TRIALS, settings: dict | None = None,
-                trained_at: dt.datetime | None = None) -> DataFrame:
-    """Per stat: baselines, settings search, walk-forward validation with the
-    best ridge penalty, residual fit, final fit and registration (even when the
-    gate fails). One summary row per stat."""
+                trained_at: dt.datetime | None = None, learner: str = "linear") -> DataFrame:
+    """Per stat: baselines, settings search, walk-forward validation, residual
+    fit, final fit and registration (even when the gate fails). One summary
+    row per stat.
+
+    With ``learner="linear"`` the validation uses the search's best ridge
+    penalty; with ``"trees"`` it validates the boosted-tree regressor with
+    ``settings`` fold by fold, so the error and residual fit describe the
+    registered model's learner."""
     spark = wh.spark
     feats = feature_table(wh, as_of).persist()
     cases = all_complete_cases(feats).persist()
@@ -185,14 +190,15 @@ def retrain_all(wh: Warehouse, as_of=None, trials: int = tr.TRIALS, settings: di
     rows = []
     for stat in STATS:
         ridge = float(best.get(stat, {}).get("reg_lambda", 0.0))
-        errs, res = val.walk_forward_cv(cases.where(F.col("stat") == stat), folds.where(F.col("stat") == stat), ridge)
+        errs, res = cross_validate(cases.where(F.col("stat") == stat), folds.where(F.col("stat") == stat), ridge,
+                                   learner=learner, settings=settings)
         cv = errs.agg(F.avg("mae"), F.count(F.lit(1))).first()
         fit_r = res.agg(F.count(F.lit(1)), F.avg("residual"), F.stddev_pop("residual")).first()
         n_res = fit_r[0]
         r_mean, r_std = (fit_r[1], fit_r[2]) if n_res >= reg.MIN_RESIDUALS else (0.0, None)
         b = baselines[stat]
         cv_mae = cv[0]
-        params = {"walk_forward_ridge": ridge, "search_trial": best.get(stat),
+        params = {"walk_forward_learner": learner, "walk_forward_ridge": ridge, "search_trial": best.get(stat),
                   "regressor": settings or tr.DEFAULT_SETTINGS}
         f = fits[stat]
         register(wh, stat, f["artifact_path"], cv_mae if cv_mae is not None else float("nan"),
@@ -270,6 +276,7 @@ def baseline_gate(spark: SparkSession, root: str) -> DataFrame:
     return val.baseline_gate(val.headline(errs).select("stat", "cv_mae"), base)
 
 
-def retrain(spark: SparkSession, root: str, as_of=None, trials: int = tr.TRIALS) -> DataFrame:
+def retrain(spark: SparkSession, root: str, as_of=None, trials: int = tr.TRIALS,
+            learner: str = "linear") -> DataFrame:
     wh = writer(spark, root, "retrain")
-    return retrain_all(wh, as_of, trials)
+    return retrain_all(wh, as_of, trials, learner=learner)
