@@ -326,6 +326,28 @@ def is_complete() -> Column:
     return cond & ((F.col("stat") != "pts") | fga)
 
 
+def rows_for_latest(logs: DataFrame, games: DataFrame, as_of=None) -> DataFrame:
+    """The log rows that each player's newest feature row depends on: every game
+    of the player's latest season (season means and counter) and the player's
+    ``HALO + 1`` newest distinct games (the 10-game frames and the rest gap of
+    every copy of the newest game). Features of the newest rows computed from
+    these rows equal those computed from the whole history, at the cost of one
+    season instead of all seasons.
+
+    The latest season is a per-player aggregate and the newest games a ranked
+    limit that Spark cuts on the map side, so no player's history is sorted whole.
+    """
+    g = games_as_of(games, as_of).select("game_id", "game_date", "season")
+    j = logs.join(g, "game_id")
+    latest = (j.groupBy("player_id").agg(F.max(F.struct("game_date", "game_id", "season")).alias("_l"))
+              .select("player_id", F.col("_l.season").alias("_latest_season")))
+    newest = F.dense_rank().over(newest_first("player_id"))
+    recent = j.withColumn("_r", newest).where(F.col("_r") <= HALO + 1).drop("_r")
+    same = j.join(latest, "player_id").where(F.col("season") == F.col("_latest_season"))
+    older = recent.join(latest, "player_id").where(F.col("season") != F.col("_latest_season"))
+    return same.unionByName(older).select(*logs.columns)
+
+
 def complete_cases(features: DataFrame, stat: str | None = None) -> DataFrame:
     """Training rows: feature rows with the target and all of the stat's inputs
     present, for one stat or (``stat=None``) all four in one pass."""

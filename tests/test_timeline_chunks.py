@@ -73,3 +73,15 @@ def test_repeated_log_rows(spark):
             ("g4", 15.0, None, 0, 7, 0),
             ("g5", 14.666666666666666, 14.0, 1, 1, 1),
         ], chunk_days
+
+
+def test_newest_rows_need_only_latest_season_and_newest_games(spark):
+    from formcast.operators import universe as uv
+    odd = os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    wh = reader(spark, odd)
+    logs, games, team_logs = wh["player_game_logs"], wh["games"], wh["team_game_logs"]
+    day = latest_game_date(games)
+    full = uv.latest_rows(ft.build_features(logs, games, team_logs, day))
+    cut = uv.latest_rows(ft.build_features(ft.rows_for_latest(logs, games, day), games, team_logs, day))
+    assert full.count() == cut.count() > 0
+    assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
