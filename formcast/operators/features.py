@@ -200,14 +200,13 @@ def timeline_features(base: DataFrame, chunk_days: int = CHUNK_DAYS, partitions:
 
     Each feature of a game uses only the player's earlier games, ordered by
     ``game_date`` then ``game_id``. Rows are shuffled once, by (player, chunk),
-    into ``partitions`` parts (default: the session's shuffle partitions);
-    each chunk also receives its halo (the player's last games before it, for
-    the rolling frames and the rest gap) and one carry row per season (sums and
-    counts of the earlier chunks, for the season means). The windows then run
-    inside (player, chunk) groups, exactly as over the whole timeline.
+    into ``partitions`` parts (default: sized by adaptive execution from the
+    session's shuffle partitions). Each chunk also receives its halo (the
+    player's last games before it, for the rolling frames and the rest gap) and
+    one carry row per season (sums and counts of the earlier chunks, for the
+    season means). The windows then run inside (player, chunk) groups, exactly
+    as over the whole timeline.
     """
-    spark = base.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = base.withColumn(_CHUNK, _chunk_of(F.col("game_date"), chunk_days))
     if materialize:
         # The joined rows feed three branches; cut them once in the cluster's
@@ -220,7 +219,7 @@ def timeline_features(base: DataFrame, chunk_days: int = CHUNK_DAYS, partitions:
     # partition keys extend it.
     stacked = (real.unionByName(_halo_rows(rows), allowMissingColumns=True)
                .unionByName(_carry_rows(rows), allowMissingColumns=True)
-               .repartition(parts, "player_id", _CHUNK))
+               .repartition(*([partitions] if partitions else []), "player_id", _CHUNK))
     lane = Window.partitionBy("player_id", _CHUNK, F.col("_kind") == _KIND_CARRY).orderBy("game_date", "game_id")
     season_lane = F.when(F.col("_kind") != _KIND_HALO, F.col("season"))
     ws = (Window.partitionBy("player_id", _CHUNK, season_lane)
