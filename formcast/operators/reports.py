@@ -165,7 +165,7 @@ def feature_snapshot(played_history: DataFrame) -> DataFrame:
 def recent_series(lines: DataFrame, played_history: DataFrame, n: int = 20) -> DataFrame:
     """The newest ``n`` played games per line (against its opponent when given),
     each flagged when its value is strictly above the line. A line of 0 means
-    no line; the reference is then the mean value of those games."""
+    no line; games are then compared with the mean value of those games."""
     if n not in SERIES_SIZES:
         raise ValueError(f"n must be one of {SERIES_SIZES}")
     vals = _history_values(played_history)
