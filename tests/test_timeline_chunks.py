@@ -85,3 +85,18 @@ def test_newest_rows_need_only_latest_season_and_newest_games(spark):
     cut = uv.latest_rows(ft.build_features(ft.rows_for_latest(logs, games, day), games, team_logs, day))
     assert full.count() == cut.count() > 0
     assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
+
+
+def test_newest_row_pick_ignores_partitioning(spark):
+    from formcast.operators import universe as uv
+    # Made-up feature rows: the newest game appears twice (a copied log row),
+    # and the two copies carry different features.
+    rows = [(1, "g2", "2024-01-03", 12.0), (1, "g2", "2024-01-03", 11.0), (1, "g1", "2024-01-01", 10.0),
+            (2, "g5", "2024-01-02", None), (2, "g5", "2024-01-02", 4.0)]
+    df = spark.createDataFrame(rows, "player_id long, game_id string, game_date string, roll5_pts double")
+    picks = set()
+    for parts in (1, 3, 7):
+        got = uv.latest_rows(df.repartition(parts, "game_id").sortWithinPartitions("roll5_pts")).collect()
+        picks.add(tuple(sorted(tuple(r) for r in got)))
+    assert len(picks) == 1
+    assert sorted(r[0] for r in next(iter(picks))) == [1, 2]
