@@ -1,11 +1,11 @@
 """Pre-game features: lagged rolling, season and matchup columns per player game.
 
 Every feature of a game uses only the player's earlier games, ordered by
-``game_date`` then ``game_id``. All windows are partitioned by ``player_id``
-(the season window by ``player_id, season``, which the same hash partitioning
-satisfies), so the whole matrix costs one shuffle of the logs for the windows
-and one for the join to games; the team ratings are folded into a per-game row
-before they meet the logs.
+``game_date`` then ``game_id``. The windows run per (player, date chunk)
+rather than per player, with a halo of earlier games and carried season sums
+per chunk (see ``timeline_features``), so one player's long history spreads
+over many tasks. The team ratings are folded into a per-game row before they
+meet the logs, so the logs meet games and ratings in a single join.
 """
 
 from __future__ import annotations
