@@ -67,11 +67,6 @@ def games_as_of(games: DataFrame, as_of: dt.date | Column | None) -> DataFrame:
     return games if as_of is None else games.where(F.col("game_date") <= F.lit(as_of))
 
 
-def latest_game_date(games: DataFrame) -> Column:
-    """The greatest stored game date, as a scalar subquery column."""
-    return games.select(F.max("game_date")).first()[0]
-
-
 def game_sides(games: DataFrame) -> DataFrame:
     """Two rows per game, one per team, with home flag and opponent (one scan)."""
     sides = F.array(
