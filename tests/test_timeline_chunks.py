@@ -100,3 +100,61 @@ def test_newest_row_pick_ignores_partitioning(spark):
         picks.add(tuple(sorted(tuple(r) for r in got)))
     assert len(picks) == 1
     assert sorted(r[0] for r in next(iter(picks))) == [1, 2]
+
+
+def _brute_force(rows):
+    """Per-row window features computed directly from each player's ordered games."""
+    out = []
+    by_player = {}
+    for r in rows:
+        by_player.setdefault(r["player_id"], []).append(r)
+    for games in by_player.values():
+        games.sort(key=lambda r: (r["game_date"], r["game_id"]))
+        for i, r in enumerate(games):
+            def mean(vals):
+                vals = [v for v in vals if v is not None]
+                return round(sum(vals) / len(vals), 9) if vals else None
+            before = games[max(0, i - 10):i]
+            same = [g for g in games[:i] if g["season"] == r["season"]]
+            gap = (r["game_date"] - games[i - 1]["game_date"]).days if i else None
+            rest = None if gap is None else min(gap, 7)
+            out.append((r["player_id"], r["game_id"], mean([g["pts"] for g in before[-5:]]),
+                        mean([g["min"] for g in before]), mean([g["min"] for g in same]),
+                        sum(g["pts"] is not None for g in same), rest, 1 if rest == 1 else 0))
+    return sorted(out, key=str)
+
+
+def test_random_timelines_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    # Made-up timelines: three players, irregular gaps, NULL measures, a few
+    # copied rows, and season labels that change mid-timeline.
+    rows = []
+    for player in (1, 2, 3):
+        day = dt.date(2023, 1, 1)
+        for k in range(rng.randint(20, 60)):
+            day += dt.timedelta(days=rng.choice([1, 1, 2, 3, 9, 40]))
+            row = {"player_id": player, "game_id": f"{player}-{k:03d}", "game_date": day,
+                   "season": f"s{day.year if day.month >= 7 else day.year - 1}",
+                   "pts": rng.choice([None, 0, 3, 11, 24]),
+                   "min": rng.choice([None, 0.0, 12.5, 30.25, 36.1])}
+            rows.append(row)
+            if rng.random() < 0.08:
+                rows.append(dict(row))
+    schema = ("player_id long, game_id string, game_date date, season string, pts int, min double, "
+              "team_id long, is_home int, opp_team_id long, opp_def_rating_roll10 double, "
+              "opp_pace_roll10 double, reb int, ast int, fg3m int, fga int")
+    base = spark.createDataFrame(
+        [(r["player_id"], r["game_id"], r["game_date"], r["season"], r["pts"], r["min"],
+          1, 1, 2, None, None, None, None, None, None) for r in rows], schema)
+    want = _brute_force(rows)
+    for chunk_days in (1, 5, 30, 400):
+        got = ft.timeline_features(base, chunk_days, materialize=False).select(
+            "player_id", "game_id", "roll5_pts", "roll10_min", "season_avg_min", "games_played_season",
+            "rest_days", "is_back_to_back").collect()
+        got = sorted(((r[0], r[1], None if r[2] is None else round(r[2], 9),
+                       None if r[3] is None else round(r[3], 9), None if r[4] is None else round(r[4], 9),
+                       r[5], r[6], r[7]) for r in got), key=str)
+        assert got == want, chunk_days
