@@ -143,23 +143,19 @@ def _slots(plan: list[Filled], capacity: int) -> dict[str, np.ndarray]:
 
 
 def _pieces(contents: str, capacity: int, end_id: int):
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(contents).encode
         task, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64).tolist()
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for chunk in chunks(batch.column("text")):
-                data, at = chunk.data.tobytes(), chunk.offsets.tolist()
                 rows = []
-                encoded = encode([data[a:b] for a, b in zip(at, at[1:], strict=False)])
-                for row, tokens in enumerate(encoded, chunk.first):
-                    tokens += end
-                    for piece, start in enumerate(range(0, len(tokens), 4 * capacity)):
-                        part = tokens[start:start + 4 * capacity]
-                        length = len(part) // 4
-                        rows.append((ids[row], piece, start // 4, length, zlib.crc32(part), task, ranks[length]))
+                for row, tokens in enumerate(encode(chunk), chunk.first):
+                    tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
+                    for piece, start in enumerate(range(0, len(tokens), capacity)):
+                        part = tokens[start:start + capacity]
+                        length = len(part)
+                        rows.append((ids[row], piece, start, length, zlib.crc32(part), task, ranks[length]))
                         ranks[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)], names=_PIECE_NAMES)

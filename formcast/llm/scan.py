@@ -85,14 +85,18 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
 
 
 class Words:
-    """The words of a chunk: byte spans, and ``bounds[d]:bounds[d + 1]`` for document d."""
+    """The words of a chunk: byte spans, and ``bounds[d]:bounds[d + 1]`` for document d.
 
-    def __init__(self, chunk: Chunk, letters: np.ndarray):
+    ``cuts`` marks bytes at which a word begins even if it would go on."""
+
+    def __init__(self, chunk: Chunk, letters: np.ndarray, cuts: np.ndarray | None = None):
         n = len(chunk.data)
         inside = np.zeros(n + 2, dtype=bool)
         inside[1:n + 1] = letters[chunk.data]
         edge = np.zeros(n + 1, dtype=bool)
         edge[chunk.offsets] = True
+        if cuts is not None:
+            edge[:-1] |= cuts
         before, after = inside[:-1], inside[1:]
         self.chunk = chunk
         self.starts = np.flatnonzero(after & (~before | edge))
