@@ -91,7 +91,7 @@ def license_spans(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
 
 def _places() -> F.Column:
     """Starts and labels of all phrases among ``words``."""
-    tests = [(" and ".join(f"words[i + {j}] = '{w}'" for j, w in enumerate(phrase.split())), label, len(phrase.split()))
+    tests = [(" and ".join(f"get(words, i + {j}) = '{w}'" for j, w in enumerate(phrase.split())), label, len(phrase.split()))
              for phrase, label in PHRASES.items()]
     label = "case " + " ".join(f"when {test} then '{name}'" for test, name, _ in tests) + " end"
     return F.expr(f"""if(array_contains(words, 'license'),
