@@ -185,6 +185,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     stats = saved(texts.mapInArrow(_measure, "doc_id long, stats array<float>"), "statistics")
     known = (labels.where(F.col("quality").isin(0, 1) & ~held_out())
              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").alias("quality")))
+    share = min(1.0, 1.2 * training_rows / max(known.count(), 1))  # leaves few rows to rank
+    known = known.where(F.xxhash64("doc_id") <= F.lit(min(2 ** 63 - 1, int(-2 ** 63 + 2 ** 64 * share))))
     sample = (stats.join(known, "doc_id").select("stats", F.col("quality").cast("double"), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).toPandas())
     rows = np.array(sample["stats"].tolist(), dtype=np.float32).reshape(-1, len(FEATURES))

@@ -34,14 +34,14 @@ from formcast.llm.tokens import encoder, vocabulary
 from formcast.sources.tables import new_run_folder
 
 #: Text bytes that go to one file; a file is read back as a whole by one task.
-FILE_BYTES = 24 << 20
+FILE_BYTES = 12 << 20
 _HEAD = struct.Struct("<QI")
 _BODY = struct.Struct("<qB")
 _NO_ID, _WIDE = 1, 2
 INDEX = "file string, offset long, size long, doc_id long, n_tokens long, ids_crc32 long, ids_before long"
 
 
-def masked(data: bytes) -> int:
+def masked(data: bytes | memoryview) -> int:
     """Masked CRC-32 of ``data``."""
     crc = zlib.crc32(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
@@ -55,7 +55,7 @@ def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     return size + struct.pack("<I", masked(size)) + body + struct.pack("<I", masked(body))
 
 
-def records(data: bytes) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
+def records(data: bytes | memoryview) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
     """``(offset, size, doc_id, ids)`` of every record of a file, checked."""
     at = 0
     while at < len(data):
@@ -97,7 +97,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
             rows, before = [], 0
-            for at, size, doc_id, ids in records(content.as_buffer().to_pybytes()):
+            for at, size, doc_id, ids in records(memoryview(content.as_buffer())):
                 rows.append((at, size, doc_id, len(ids), zlib.crc32(ids.astype("<u4")), before))
                 before += len(ids)
             if rows:
