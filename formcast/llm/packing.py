@@ -116,7 +116,9 @@ def pack_lengths(counts: np.ndarray, capacity: int) -> list[Filled]:
     if counts[capacity]:
         plan.append(([(capacity, 1)], int(counts[capacity])))
         counts[capacity] = 0
-    patterns = exact_patterns(np.flatnonzero(counts), capacity)
+    # Where long pieces fill most sequences, they need the short ones as partners.
+    crowded = 2 * counts[capacity // 2 + 1:].sum() * capacity >= (counts * np.arange(capacity + 1)).sum()
+    patterns = exact_patterns(np.flatnonzero(counts), capacity, 0 if crowded else 6)
     uses = fit_patterns(patterns, counts)
     for j in np.argsort(-uses, kind="stable"):
         lengths, times = np.unique(patterns[j][patterns[j] > 0], return_counts=True)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -47,7 +47,7 @@ ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = True
 ALNUM[128:] = True
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     n = 1 << bits
     up, down = np.full(n, _BASE), np.full(n, _UNBASE)
@@ -106,7 +106,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """One hash per word, A-Z lower-cased."""
         data = self.chunk.data
-        up, down = _powers(max(21, int(len(data)).bit_length()))
+        up, down = _powers(max(20, int(len(data)).bit_length()))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_LETTERS[LOWER[data]] * up[:len(data)], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
