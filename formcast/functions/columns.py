@@ -44,16 +44,6 @@ def opponent(home_flag: str | Column, home_team_id: str | Column, away_team_id:
     return F.when(col(home_flag) == 1, col(away_team_id)).otherwise(col(home_team_id))
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Decimal rounding, half away from zero."""
-    return F.round(col(c), places)
-
-
-def round_half_even(c: str | Column, places: int) -> Column:
-    """Decimal rounding, half to even."""
-    return F.bround(col(c), places)
-
-
 def stat_value(stat: str | Column, zero_missing: bool) -> Column:
     """Value of a stat or combo from the columns pts, reb, ast, fg3m.
 
@@ -79,26 +69,6 @@ def stat_value(stat: str | Column, zero_missing: bool) -> Column:
     return expr
 
 
-def prefixed_value(stat: str | Column, prefix: str, zero_missing: bool = False) -> Column:
-    """Like ``stat_value`` but over columns named ``prefix + stat``."""
-    def part(name: str) -> Column:
-        c = F.col(prefix + name)
-        return F.coalesce(c, F.lit(0.0)) if zero_missing else c
-
-    expr = None
-    for name in ("pts", "reb", "ast", "fg3m", *COMBOS):
-        parts = COMBOS.get(name, (name,))
-        total = part(parts[0])
-        for p in parts[1:]:
-            total = total + part(p)
-        if isinstance(stat, str):
-            if stat == name:
-                return total
-            continue
-        expr = F.when(stat == name, total) if expr is None else expr.when(stat == name, total)
-    return expr
-
-
 # Abramowitz and Stegun (1964), formula 26.2.17: coefficients of the
 # polynomial approximation of the standard normal upper tail.
 _AS_P = 0.2316419

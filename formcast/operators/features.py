@@ -49,16 +49,6 @@ def stat_inputs(stat: str) -> list[str]:
     return cols + list(CONTEXT_COLUMNS)
 
 
-def all_inputs() -> list[str]:
-    """Ordered union of every stat's inputs."""
-    seen: list[str] = []
-    for s in STATS:
-        for c in stat_inputs(s):
-            if c not in seen:
-                seen.append(c)
-    return seen
-
-
 def newest_first(*keys: str) -> Window:
     return Window.partitionBy(*keys).orderBy(F.col("game_date").desc(), F.col("game_id").desc())
 

@@ -94,7 +94,3 @@ def residual_fit(predictions: DataFrame) -> DataFrame:
     return agg.select("model_run_id", "n",
                       F.when(enough, F.col("m")).otherwise(F.lit(0.0)).alias("residual_mean"),
                       F.when(enough, F.col("s")).alias("residual_std"))
-
-
-def all_stats() -> tuple[str, ...]:
-    return ALL_STATS

@@ -441,6 +441,43 @@ def backfill_actuals(spark: SparkSession, root: str, game_date=None) -> DataFram
     return wh["predictions"]
 
 
+def settle_all(wh: Warehouse) -> DataFrame:
+    """Fill every missing actual of the prediction store whose game and log are
+    known, in all model runs. Returns per game date (NULL: unknown games) how many
+    predictions there are, how many were filled now and how many are still open."""
+    games = wh["games"].select("game_id", "game_date")
+    pts = (wh["player_game_logs"].where(F.col("pts").isNotNull()).join(games, "game_id", "left_semi")
+           .groupBy("player_id", "game_id").agg(F.max("pts").cast("int").alias("_log_pts")))
+    predictions = wh["predictions"]
+    found = materialize(predictions.where(F.col("actual_pts").isNull()).join(pts, ["player_id", "game_id"])
+                        .withColumn("actual_pts", F.col("_log_pts")).select(predictions.columns))
+    filled = found.select("prediction_id", F.lit(1).alias("_filled"))
+    counts = materialize(
+        predictions.join(games, "game_id", "left").join(filled, "prediction_id", "left")
+        .groupBy("game_date").agg(
+            F.count(F.lit(1)).alias("n_predictions"), F.count("_filled").alias("n_filled"),
+            F.count(F.when(F.col("actual_pts").isNull() & F.col("_filled").isNull(), 1)).alias("n_open")))
+    if not found.isEmpty():
+        upsert_into(wh, "predictions", found)
+    return counts
+
+
+SETTLE_PREDICTIONS_SQL = """
+WITH p AS (
+  SELECT g.game_date, p.actual_pts, l.pts FROM predictions p LEFT JOIN games g USING (game_id)
+  LEFT JOIN (SELECT player_id, game_id, max(pts) AS pts FROM player_game_logs GROUP BY ALL) l
+    ON l.player_id = p.player_id AND l.game_id = g.game_id)
+SELECT game_date, count(*) AS n_predictions, count(*) FILTER (actual_pts IS NULL AND pts IS NOT NULL) AS n_filled,
+       count(*) FILTER (actual_pts IS NULL AND pts IS NULL) AS n_open
+FROM p GROUP BY game_date
+"""
+
+
+def settle_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Catch up on all missing actual points after missed daily runs."""
+    return settle_all(writer(spark, root, "settle"))
+
+
 def ingest_day(spark: SparkSession, root: str, game_date=None) -> DataFrame:
     """Load ``game_date`` (default: the day before the next scheduled slate)."""
     wh = writer(spark, root, "ingest-day")

@@ -2,8 +2,9 @@
 search, final fits, the registry, scoring and the retraining job.
 
 Walk-forward errors come from the least-squares learner of ``validation``,
-which fits every fold of every stat in one pass; the deployed model of each
-stat is the boosted-tree pipeline of ``training``. Models are saved under the
+which fits every fold of every stat in one pass, or from boosted trees fitted
+fold by fold. Retraining searches, validates, calibrates and registers one and
+the same learner. Models are saved under the
 warehouse folder (shared storage) and registered in ``model_runs``.
 """
 
@@ -76,16 +77,19 @@ def cross_validate(cases: DataFrame, folds: DataFrame, ridge: float = 0.0,
 
 
 def fit_models(wh: Warehouse, features: DataFrame, settings: dict | None = None,
-               stats=STATS) -> DataFrame:
-    """Fit and save the final regressor of each stat; one row per stat with
-    rows used, last training date and artifact path. Stats are fitted
-    concurrently (each fit is itself a distributed job)."""
+               stats=STATS, ridges: dict[str, float] | None = None) -> DataFrame:
+    """Fit and save the final regressor of each stat: boosted trees with
+    ``settings``, or ridge regression with each stat's penalty in ``ridges``. One
+    row per stat with rows used, last training date and artifact path. Stats are
+    fitted concurrently (each fit is itself a distributed job)."""
     base = f"{wh.root}/models"
     run = uuid.uuid4().hex[:12]
 
     def one(stat: str):
         rows = tr.training_rows(features, stat)
-        model = tr.regressor(stat, settings or tr.DEFAULT_SETTINGS).fit(rows)
+        pipeline = (tr.regressor(stat, settings or tr.DEFAULT_SETTINGS) if ridges is None
+                    else tr.ridge_regressor(stat, ridges[stat], rows))
+        model = pipeline.fit(rows)
         path = f"{base}/{stat}/{run}"
         model.write().overwrite().save(path)
         n, last = rows.agg(F.count(F.lit(1)), F.max("game_date")).first()
@@ -154,8 +158,7 @@ def model_error(wh: Warehouse, features: DataFrame, stats=STATS) -> DataFrame:
         found = active_model(wh, stat)
         if found is None:
             continue
-        rows = ft.complete_cases(features, stat)
-        full = features.join(rows.select("player_id", "game_id"), ["player_id", "game_id"], "left_semi")
+        full = features.na.drop(subset=[stat, *ft.stat_inputs(stat)])
         scored = tr.predict(found[0], full, stat, [stat])
         parts.append(scored.agg(F.count(F.lit(1)).alias("n"),
                                 F.avg(F.abs(F.col(stat) - F.col("predicted"))).alias("mae"))
@@ -172,24 +175,25 @@ def retrain_all(wh: Warehouse, as_of=None, trials: int = tr.TRIALS, settings: di
     fit, final fit and registration (even when the gate fails). One summary
     row per stat.
 
-    With ``learner="linear"`` the validation uses the search's best ridge
-    penalty; with ``"trees"`` it validates the boosted-tree regressor with
-    ``settings`` fold by fold, so the error and residual fit describe the
-    registered model's learner."""
+    ``learner`` governs every step. ``"linear"`` searches the ridge penalty,
+    validates with the best one and registers a ridge model with it; ``"trees"``
+    validates boosted trees with ``settings`` fold by fold and registers them.
+    A history too short for any fold stores an error of NaN and never passes."""
     spark = wh.spark
     feats = feature_table(wh, as_of).persist()
     cases = all_complete_cases(feats).persist()
     base = ft.baseline_mae(feats).collect()
     baselines = {r["stat"]: r for r in base}
     folds = val.walk_forward_folds(cases).persist()
-    drawn = tr.draw_trials(trials)
-    search = tr.search_settings(cases, folds, drawn).where("best").collect()
-    best = {r["stat"]: json.loads(r["params"]) for r in search}
-    fits = {r["stat"]: r for r in fit_models(wh, feats, settings).collect()}
+    ridges = None
+    if learner == "linear":
+        search = tr.search_settings(cases, folds, tr.draw_trials(trials)).where("best").collect()
+        ridges = dict.fromkeys(STATS, 0.0) | {r["stat"]: json.loads(r["params"])["ridge"] for r in search}
+    fits = {r["stat"]: r for r in fit_models(wh, feats, settings, ridges=ridges).collect()}
     last_feature_date = scalar(feats.agg(F.max("game_date")))
     rows = []
     for stat in STATS:
-        ridge = float(best.get(stat, {}).get("reg_lambda", 0.0))
+        ridge = ridges[stat] if ridges else 0.0
         errs, res = cross_validate(cases.where(F.col("stat") == stat), folds.where(F.col("stat") == stat), ridge,
                                    learner=learner, settings=settings)
         cv = errs.agg(F.avg("mae"), F.count(F.lit(1))).first()
@@ -198,8 +202,7 @@ def retrain_all(wh: Warehouse, as_of=None, trials: int = tr.TRIALS, settings: di
         r_mean, r_std = (fit_r[1], fit_r[2]) if n_res >= reg.MIN_RESIDUALS else (0.0, None)
         b = baselines[stat]
         cv_mae = cv[0]
-        params = {"walk_forward_learner": learner, "walk_forward_ridge": ridge, "search_trial": best.get(stat),
-                  "regressor": settings or tr.DEFAULT_SETTINGS}
+        params = {"learner": learner} | ({"ridge": ridge} if ridges else settings or tr.DEFAULT_SETTINGS)
         f = fits[stat]
         register(wh, stat, f["artifact_path"], cv_mae if cv_mae is not None else float("nan"),
                  b["roll10_mae"], params, last_feature_date, r_mean, r_std, trained_at)
@@ -268,6 +271,19 @@ def fit_model(spark: SparkSession, root: str) -> DataFrame:
     return fit_models(wh, feature_table(wh))
 
 
+def score_artifact(spark: SparkSession, root: str, stat: str = "pts", artifact_path: str | None = None) -> DataFrame:
+    """Score every feature row with the model saved at ``artifact_path``, without
+    the registry; without a path a model is fitted and saved first."""
+    if artifact_path is None:
+        wh = writer(spark, root, "artifact")
+        feats = feature_table(wh)
+        artifact_path = fit_models(wh, feats, stats=(stat,)).first()["artifact_path"]
+    else:
+        feats = _features(spark, root)
+    return (tr.predict(tr.load(spark, artifact_path), feats, stat, ["player_id", "game_id", "game_date"])
+            .withColumn("model_run_id", F.lit(None).cast("bigint")))
+
+
 def baseline_gate(spark: SparkSession, root: str) -> DataFrame:
     feats = _features(spark, root)
     cases = materialize(all_complete_cases(feats))

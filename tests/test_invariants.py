@@ -16,42 +16,53 @@ from formcast.plans.common import writer
 from tests.conftest import data_dir
 
 
-def synthetic_cases(spark, constant=False):
-    """20 made-up players with 60 games each, one every two days from 2021-10-01."""
-    rng = random.Random(42)
+def made_up_cases(spark, noise=2.0):
+    """Seven made-up players who join at different times and play at irregular
+    intervals; the target follows two of the inputs."""
+    rng = random.Random(11)
     rows = []
-    for p in range(20):
-        for n in range(60):
-            day = dt.date(2021, 10, 1) + dt.timedelta(days=2 * n)
-            y = 18 if constant else max(0, int(rng.gauss(18, 5)))
-            xs = [rng.gauss(0, 1) for _ in range(15)]
-            rows.append(("pts", p, f"game_{p}_{n}", day, y, *xs))
-    cols = ("stat string, player_id long, game_id string, game_date date, y int, " +
-            ", ".join(f"{c} double" for c in val.DESIGN))
-    return spark.createDataFrame(rows, cols)
+    for player in range(7):
+        day = dt.date(2022, 3, 5) + dt.timedelta(days=9 * player)
+        for game in range(25 + 6 * player):
+            xs = [round(rng.uniform(0, 30), 2) for _ in val.DESIGN]
+            rows.append(("reb", 500 + player, f"{player}/{game}", day, 2 + 0.5 * xs[0] + 0.25 * xs[3] + rng.uniform(-noise, noise), *xs))
+            day += dt.timedelta(days=rng.choice((1, 1, 2, 4, 7)))
+    return rows, spark.createDataFrame(rows, "stat string, player_id long, game_id string, game_date date, y double, "
+                                       + ", ".join(f"{c} double" for c in val.DESIGN))
+
+
+def expected_folds(days, fold_days, min_train_days, min_rows=val.MIN_VAL_ROWS):
+    """Folds by their definition: whole windows only, those with too few rows left out."""
+    found, fold = [], 0
+    cutoff = min(days) + dt.timedelta(days=min_train_days)
+    while cutoff + dt.timedelta(days=fold_days) <= max(days):
+        end = cutoff + dt.timedelta(days=fold_days)
+        inside = sum(cutoff < d <= end for d in days)
+        if inside >= min_rows:
+            found.append((fold, cutoff, sum(d <= cutoff for d in days), inside))
+        cutoff, fold = end, fold + 1
+    return found
 
 
 def test_fold_grid(spark):
-    cases = synthetic_cases(spark)
-    folds = val.walk_forward_folds(cases, fold_days=15, min_train_days=30).orderBy("fold").collect()
-    got = [(str(r["cutoff"]), r["n_train"], r["n_val"]) for r in folds]
-    assert got == [("2021-10-31", 320, 140), ("2021-11-15", 460, 160), ("2021-11-30", 620, 140),
-                   ("2021-12-15", 760, 160), ("2021-12-30", 920, 140)]
-    late = val.walk_forward_folds(cases, fold_days=15, min_train_days=30, val_start_date=dt.date(2022, 1, 1))
-    assert late.count() == 0
-
-
-def test_fold_errors_are_sane(spark):
-    cases = synthetic_cases(spark)
-    folds = val.walk_forward_folds(cases, fold_days=15, min_train_days=30)
-    errs, res = val.walk_forward_cv(cases, folds, fold_days=15, min_train_days=30)
-    maes = [r["mae"] for r in errs.collect()]
-    assert len(maes) == 5 and all(m >= 0 and m == m and m < float("inf") for m in maes)
-    joined = res.join(folds, ["stat", "fold"])
-    assert joined.where(F.col("game_date") <= F.col("cutoff")).count() == 0
-    const = synthetic_cases(spark, constant=True)
-    errs_c, _ = val.walk_forward_cv(const, val.walk_forward_folds(const, 15, 30), fold_days=15, min_train_days=30)
-    assert errs_c.agg(F.avg("mae")).first()[0] < 1
+    rows, cases = made_up_cases(spark)
+    for fold_days, min_train_days in ((14, 40), (21, 63)):
+        folds = val.walk_forward_folds(cases, fold_days, min_train_days).orderBy("fold").collect()
+        want = expected_folds([r[3] for r in rows], fold_days, min_train_days)
+        assert want and [(r["fold"], r["cutoff"], r["n_train"], r["n_val"]) for r in folds] == want
+    assert val.walk_forward_folds(cases, 14, 40, val_start_date=max(r[3] for r in rows)).count() == 0
+
+
+def test_fold_errors_follow_the_noise(spark):
+    _, cases = made_up_cases(spark)
+    folds = val.walk_forward_folds(cases, 14, 60)
+    errs, res = val.walk_forward_cv(cases, folds, fold_days=14, min_train_days=60)
+    assert errs.count() == folds.count() > 2
+    assert 0.8 < errs.agg(F.avg("mae")).first()[0] < 2
+    assert res.join(folds, ["stat", "fold"]).where(F.col("game_date") <= F.col("cutoff")).count() == 0
+    _, exact = made_up_cases(spark, noise=0)
+    errs, _ = val.walk_forward_cv(exact, val.walk_forward_folds(exact, 14, 60), fold_days=14, min_train_days=60)
+    assert errs.agg(F.max("mae")).first()[0] < 1e-6
 
 
 def test_features_ignore_later_games(spark):
