@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast import ALL_STATS, COMBOS, STATS
+from formcast import COMBOS, STATS
 from formcast.functions.columns import normal_cdf
 
 MIN_RESIDUALS = 30
