@@ -14,6 +14,9 @@ are magic inside payloads, whose pieces are joined again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +45,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     size = F.octet_length("html")
-    large = saved(pages.where(size >= REVISIT_BYTES).select("page_id", _digest("html").alias("digest")), "digests")
+    pages = pages.withColumn("digest", _digest("html"))
+    large = saved(pages.where(size >= REVISIT_BYTES).select("page_id", "digest"), "digests")
     first = (large.groupBy("digest").agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
              .where("least < original").drop("least"))
-    revisits = saved(large.join(first, "digest").where("page_id < original").select("page_id", "original").distinct(), "revisits")
-    joined = pages.join(broadcast_if_small(revisits), "page_id", "left")
-    revisit = F.col("original").isNotNull() & (size >= REVISIT_BYTES)
+    revisits = saved(large.join(first, "digest").where("page_id < original").select("page_id", "digest", "original").distinct(), "revisits")
+    joined = pages.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")  # an id can stand for several pages
+    revisit = F.col("original").isNotNull()
 
     def line(name: str, *value) -> F.Column:
         return F.concat(F.lit(f"{name}: "), *value, F.lit("\r\n"))
@@ -60,13 +64,30 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         line("WARC-Target-URI", F.translate("url", "\r\n", "  ")),
         F.when(revisit, F.concat(line("WARC-Refers-To", page("original")),
                                  line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
-        line("WARC-Payload-Digest", F.lit("sha1:"), _digest("html")), line("X-Payload-Length", size.cast("string")),
+        line("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")), line("X-Payload-Length", size.cast("string")),
         line("Content-Type", F.lit("text/html")), line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
     joined.select(record.alias("value")).write.option("lineSep", END).text(folder)
 
 
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Make Spark cut files into the same tasks in every scan within the block, also
+    when executors are lost or join in between."""
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def _pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The bytes after each magic (and before the first) with their place in the scan."""
+    """The bytes after each magic (and before the first) with their place in the
+    scan, which holds for other scans with steady splits."""
     return (spark.read.option("lineSep", MAGIC).text(folder)
             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
             .withColumn("row", F.monotonically_increasing_id()))
@@ -90,6 +111,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the WARC files in ``folder``: ``file``, ``start`` (byte offset),
     ``header`` (its text), ``size`` and ``digest`` (hexadecimal SHA-1) of the
     block that follows it. Bytes that no record claims are left out."""
+    with _steady_splits(spark):
+        return _records(spark, folder)
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
     split = F.expr(f"instr(value, '{END}')")
     header = F.when(split > 0, F.substring_index("value", END, 1))
     length = F.regexp_extract(header, r"(?i)\r\nContent-Length:[ \t]*(\d+)", 1).try_cast("long")
@@ -134,9 +160,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     bodies = (_pieces(spark, folder).join(broadcast_if_small(saved(parts, "parts")), ["file", "row"])
               .groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
               .select("file", "record", F.array_join("parts.value", MAGIC).cast("binary").alias("raw")))
-    mended = broken.join(bodies, ["file", "record"]).select(
+    mended = saved(broken.join(bodies, ["file", "record"]).select(
         "file", F.col("record").alias("start"), "header", F.col("length").alias("size"),
-        F.sha1(F.expr("substring(raw, cast(begin as int) + 1, cast(length as int))")).alias("digest"))
+        F.sha1(F.expr("substring(raw, cast(begin as int) + 1, cast(length as int))")).alias("digest")), "mended")
     return records.unionByName(mended)
 
 

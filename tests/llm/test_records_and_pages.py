@@ -61,6 +61,17 @@ def test_archives_with_magic_inside_payloads(spark):
             assert (found[i].size, found[i].digest) == (len(payload), hashlib.sha1(payload).hexdigest())
 
 
+def test_archives_of_repeated_page_ids(spark):
+    """Only the row whose payload occurs elsewhere refers to another page."""
+    rows = [(1, "u", "a" * 1000), (1, "u", "b" * 1000), (2, "v", "a" * 1000), (None, "w", "a" * 1000)]
+    at = folder()
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), at)
+    setting = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    found = [(re.search(r"page:(\d*)>", r.header)[1], "revisit\r" in r.header, r.size) for r in read_archives(spark, at).collect()]
+    assert sorted(found) == [("", False, 1000), ("1", False, 1000), ("1", True, 0), ("2", False, 1000)]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == setting
+
+
 def test_main_text_leaves_out_everything_else():
     body = """<nav><a href=1>Home</a></nav><header>Site</header><div class="cookie-notice">We use cookies</div>
       {}<aside>More</aside><section id="comments"><p>First!</p></section><form>Name <input></form><footer>&copy; Site</footer>"""
