@@ -201,9 +201,9 @@ def feed_games_and_logs(box_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_games_and_logs(wh: Warehouse, box_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert feed games, then their logs (games first, so no log lacks its game).
     Returns the submitted games and logs, materialised."""
-    games_in, logs_in = feed_games_and_logs(box_scores)
-    games_in = materialize(games_in)
-    logs_in = materialize(logs_in)
+    merged = materialize(ing.merge_feeds(ing.normalize(box_scores)))  # one merge serves games and logs
+    games_in = materialize(ing.derive_games(merged))
+    logs_in = materialize(ing.logs_with_valid_game(merged, games_in))
     upsert_into(wh, "games", games_in)
     upsert_into(wh, "player_game_logs", logs_in)
     return games_in, logs_in
