@@ -2,11 +2,13 @@
 
 import random
 import re
+import tempfile
 import zlib
 
 import numpy as np
 import pytest
 
+from formcast.llm import language_model
 from formcast.llm.decontamination import benchmark_passages
 from formcast.llm.language_model import document_log_probabilities
 from formcast.llm.licenses import license_labels
@@ -129,6 +131,25 @@ def test_word_baseline_equals_direct_counts(docs, texts):
         assert r.base_score == pytest.approx(want) and r.score < 0
 
 
+def test_scores_stay_with_their_documents_when_file_splits_change(spark, monkeypatch):
+    """Spark cuts files otherwise once executors are lost or join; a setting does the same here."""
+    at = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/docs"
+    spark.range(40).selectExpr("id as doc_id", "repeat('word ', int(id)) as text").repartition(10, "doc_id").write.parquet(at)
+    setting, fit = "spark.sql.files.maxPartitionBytes", language_model.fit_model
+    before = spark.conf.get(setting)
+
+    def fit_and_lose_executors(*given):
+        spark.conf.set(setting, "300")
+        return fit(*given)
+
+    monkeypatch.setattr(language_model, "fit_model", fit_and_lose_executors)
+    try:
+        found = document_log_probabilities(spark.read.parquet(at)).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.doc_id, r.n_tokens) for r in found) == [(i, i + 1) for i in range(40)]
+
+
 def test_benchmark_passages_are_found_and_clean_texts_are_not(spark, texts):
     item = "The quick brown fox jumps over the lazy dog while nine grey geese watch from a wall beside the old mill"
     edited = item.replace("The quick", "A quick")
