@@ -2,8 +2,9 @@
 
 The standard library's parser streams a page's events into lines, one for each
 block element. Lines within navigation, page headers and footers, sidebars,
-forms, adverts, notices, comments, scripts and styles are left out by element,
-role or class name. Of the rest, each line's ratio of text to tags is smoothed
+forms, scripts and styles are left out by element or role. Adverts, notices,
+comments and the like are known by class name or id, and left out unless their text
+has as few tags and links as the rest of the page. Of the rest, each line's ratio of text to tags is smoothed
 with a Gaussian over its neighbours, and a threshold parts content from other
 lines. The region that holds content, an article or main element where the page
 has one, is returned as a whole, so short paragraphs inside it stay.
@@ -28,48 +29,83 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("script style noscript template svg math iframe object canvas audio video head title".split())
 _ASIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
 _REGIONS = frozenset(("article", "main"))
+_CONTAINERS = frozenset(("body", "div", "section", "td"))
 _ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
 #: Words in class names and ids that mark something other than the article.
 _NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|
     gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notification|pager|pagination|popup|promo\w*|recommend\w*|
     related|replies|respond|share|sharing|sidebar|signup|site-header|page-header|skip-link|social|sponsor\w*|subscribe|toolbar|
     widget)(?:$|[\s_-])""", re.I | re.X)
+#: Names that tell how a page is laid out, not what an element holds.
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[_-][\w-]+", re.I)
+#: Characters a tag that text of a named element has at least if it is content.
+_LEAST_RATIO = 25
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, region)`` for each block of a page."""
+    """Collects ``(text, tags, region, named element, characters in links)`` for each
+    block of a page, and the blocks ``(from, to)`` of each container."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int, int]] = []
+        self.containers: list[tuple[int, int]] = []
+        self._open: list[tuple[str, int]] = []
+        self._named, self._named_depth, self._named_count, self._named_lists, self._tags_before = "", 0, 0, 0, 0
+        self._link, self._linked = False, 0
         self._parts: list[str] = []
         self._tags = 0
         self._regions: list[int] = []
         self._count = 0
-        self._left_out, self._depth = "", 0
+        self._left_out, self._depth, self._lists = "", 0, 0
 
     def end_line(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append((text, self._tags, self._regions[0] if self._regions else 0))
+                self.lines.append((text, self._tags, self._regions[0] if self._regions else 0,
+                                   self._named_count if self._named else 0, self._linked))
                 self._tags = 0
-            self._parts = []
+            self._parts, self._linked = [], 0
+
+    def end_named(self) -> None:
+        self.end_line()
+        self._named, self._tags = "", self._tags_before
+
+    def close_containers(self, depth: int = 0) -> None:
+        self.containers += [(first, len(self.lines)) for _, first in self._open[depth:]]
+        del self._open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._left_out == "p" and tag not in _INLINE or self._left_out == tag == "li" and not self._lists:
+            self._left_out = ""  # its end tag was omitted
         if self._left_out:
+            self._lists += tag in ("ul", "ol")
             if tag == self._left_out:
                 self._depth += 1
             if tag not in _REGIONS or self._left_out in _UNSEEN or self._other(tag, attrs):
                 return
             self._left_out = ""  # the element before was never closed
+        if self._named and (tag in _REGIONS or self._named == "p" and tag not in _INLINE or self._named == tag == "li" and not self._named_lists):
+            self.end_named()
         self._tags += 1
         if tag not in _INLINE:
             self.end_line()
         if tag in _VOID:
             return
+        self._link |= tag == "a"
+        if tag in _CONTAINERS:
+            self._open.append((tag, len(self.lines)))
+        if self._named:
+            self._named_depth += tag == self._named
+            self._named_lists += tag in ("ul", "ol")
         if self._other(tag, attrs):
             self.end_line()
-            self._left_out, self._depth = tag, 1
+            self._left_out, self._depth, self._lists = tag, 1, 0
+        elif not self._named and tag not in ("body", "html") and any(v and k in ("class", "id") and _NAMES.search(_LAYOUT.sub("", v)) for k, v in attrs):
+            self.end_line()
+            self._named, self._named_depth, self._named_lists = tag, 1, 0
+            self._named_count += 1
+            self._tags_before, self._tags = self._tags, 1
         elif tag in _REGIONS:
             self._count += 1
             self._regions.append(self._count)
@@ -79,24 +115,46 @@ class _Lines(HTMLParser):
             return True
         if tag in ("body", "html"):
             return False
-        return any(v and (k in ("class", "id") and _NAMES.search(v) or k == "role" and v.lower() in _ROLES
+        return any(v and (k == "role" and v.lower() in _ROLES
                           or k == "hidden" or k == "aria-hidden" and v == "true") for k, v in attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self._left_out == "p" != tag and tag not in _INLINE or self._left_out == "li" and tag in ("ul", "ol") and not self._lists:
+            self._left_out = ""  # its end tag was omitted
         if self._left_out:
+            self._lists -= tag in ("ul", "ol")
             self._depth -= tag == self._left_out
             if not self._depth or tag in ("body", "html"):
                 self._left_out = ""
+            if not self._left_out and tag in _CONTAINERS:
+                self._close(tag)
             return
+        if self._named:
+            omitted = self._named == "p" != tag and tag not in _INLINE or self._named == "li" and tag in ("ul", "ol") and not self._named_lists
+            self._named_lists -= tag in ("ul", "ol")
+            self._named_depth -= tag == self._named
+            if omitted or not self._named_depth or tag in ("body", "html"):
+                self.end_named()
+                if not omitted:
+                    self._tags -= 1  # this end tag is the named element's own
+        self._link &= tag != "a"
         self._tags += 1
         if tag not in _INLINE:
             self.end_line()
+        if tag in _CONTAINERS:
+            self._close(tag)
         if tag in _REGIONS and self._regions:
             self._regions.pop()
 
+    def _close(self, tag: str) -> None:
+        for depth in range(len(self._open) - 1, -1, -1):
+            if self._open[depth][0] == tag:
+                return self.close_containers(depth)
+
     def handle_data(self, data: str) -> None:
         if not self._left_out:
             self._parts.append(data)
+            self._linked += len(data) * self._link
 
 
 def smoothed(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
@@ -113,20 +171,30 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    page.close_containers()
     if not page.lines:
         return ""
-    texts, tags, regions = zip(*page.lines, strict=True)
-    region = np.array(regions)
-    ratios = smoothed(np.array([len(t) for t in texts]) / np.maximum(tags, 1))
+    texts, *columns = zip(*page.lines, strict=True)
+    tags, region, named, linked = map(np.array, columns)
+    sizes = np.array([len(t) for t in texts])
+    chars, marks, links = (np.bincount(named, c) for c in (sizes, tags, linked))
+    own = chars >= np.maximum(_LEAST_RATIO, chars[0] / max(marks[0], 1)) * np.maximum(marks, 1)
+    own &= 3 * links < chars
+    own[0] = True
+    left = np.flatnonzero(own[named])
+    if not len(left):
+        return ""
+    region = region[left]
+    ratios = smoothed(sizes[left] / np.maximum(tags[left], 1))
     content = ratios >= min(ratios.std(), ratios.max())
     if region.any():
         inside = content & (region > 0)
         keep = np.isin(region, region[inside if inside.any() else region > 0])
     else:
         found = np.flatnonzero(content)
-        keep = np.zeros(len(texts), dtype=bool)
+        keep = np.zeros(len(left), dtype=bool)
         keep[max(found[0] - 1, 0):found[-1] + 1] = True  # with the heading above
-    return " ".join(t for t, k in zip(texts, keep, strict=True) if k)
+    return " ".join(texts[i] for i in left[keep])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
