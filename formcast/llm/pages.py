@@ -7,7 +7,7 @@ comments and the like are known by class name or id, and left out unless their t
 has as few tags and links as the rest of the page. Of the rest, each line's ratio of text to tags is smoothed
 with a Gaussian over its neighbours, and a threshold parts content from other
 lines. The region that holds content, an article or main element where the page
-has one, is returned as a whole, so short paragraphs inside it stay.
+has one and else the element around all content, is returned as a whole, so short paragraphs inside it stay.
 """
 
 from __future__ import annotations
@@ -192,8 +192,10 @@ def main_text(html: str) -> str:
         keep = np.isin(region, region[inside if inside.any() else region > 0])
     else:
         found = np.flatnonzero(content)
-        keep = np.zeros(len(left), dtype=bool)
-        keep[max(found[0] - 1, 0):found[-1] + 1] = True  # with the heading above
+        first, last = left[found[0]], left[found[-1]]
+        around = [c for c in page.containers if c[0] <= first and last < c[1]]
+        begin, end = min(around, key=lambda c: c[1] - c[0], default=(0, len(texts)))
+        keep = (left >= min(begin, left[max(found[0] - 1, 0)])) & (left < end)  # with the heading above
     return " ".join(texts[i] for i in left[keep])
 
 

@@ -85,11 +85,17 @@ def test_main_text_leaves_out_everything_else():
 def test_layout_names_and_omitted_end_tags_hide_no_text():
     long = "Words of the article that go on for a while. " * 5
     for name in ("content has-sidebar", "no-sidebar", "widget"):
-        assert main_text(f"<body><div class='{name}'><p>{long}</p></div></body>") == long.strip()
-    assert main_text(f"<body><div><p class='notice'>Old.<p>{long}</div></body>") == long.strip()
+        assert main_text(f"<body><div class='{name}'><p>{long}</p><p>End.</p></div></body>") == f"{long}End."
+    assert main_text(f"<body><div><p class='notice'>Old.<p>{long}<p>End.</div></body>") == f"{long}End."
     assert main_text(f"<body><div><ul><li class='ad'>Buy<li>{long}</ul></div></body>") == long.strip()
 
 
+def test_short_paragraphs_at_both_ends_stay_without_an_article_element():
+    parts = ["Title", "Short.", "a" * 400, "b" * 380, "c" * 8, "d" * 12]
+    body = "".join(f"<p>{p}</p>" for p in parts)
+    assert main_text(f"<body><nav>Home</nav><div>{body}</div><footer>Site</footer></body>") == " ".join(parts)
+
+
 def test_pages_without_html(spark):
     rows = extract_text(spark.createDataFrame([(1, None, None), (2, "u", "<p>ü x</p>")], "page_id long, url string, html string")).collect()
     assert [(r.page_id, r.text, r.n_chars) for r in sorted(rows)] == [(1, "", 0), (2, "ü x", 3)]
