@@ -45,7 +45,8 @@ _BAND_FACTORS = mix(np.arange(BAND_VALUES, dtype=np.uint64) + np.uint64(99)) | n
 
 
 def min_max_signature(shingles: np.ndarray) -> np.ndarray:
-    """Minimum and maximum of the shingles under every permutation."""
+    """Minima, then maxima, of the shingles under every permutation. A band holds one
+    kind only: in small sets both of a permutation rarely agree together."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     out = np.empty((2, PERMUTATIONS), dtype=np.uint32)
     out[0], out[1] = 0xFFFFFFFF, 0
@@ -53,7 +54,7 @@ def min_max_signature(shingles: np.ndarray) -> np.ndarray:
         permuted = _FACTORS[:, None] * low[None, at:at + 2048]
         np.minimum(out[0], permuted.min(axis=1), out=out[0])
         np.maximum(out[1], permuted.max(axis=1), out=out[1])
-    return out.T.ravel()
+    return out.ravel()
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from formcast.llm import language_model
 from formcast.llm.decontamination import benchmark_passages
 from formcast.llm.language_model import document_log_probabilities
 from formcast.llm.licenses import license_labels
-from formcast.llm.near_duplicates import near_duplicates
+from formcast.llm.near_duplicates import BAND_VALUES, min_max_signature, near_duplicates
 from formcast.llm.packing import pack_documents, pack_lengths
 from formcast.llm.quality import quality_scores
 from formcast.llm.tokens import Encoder, vocabulary
@@ -73,6 +73,13 @@ def test_near_duplicates_equal_brute_force(docs, texts, k):
     assert [found[100 + i].kept for i in range(len(sets))] == [x == i for i, x in enumerate(label)]
 
 
+def test_bands_hold_only_minima_or_only_maxima():
+    """Further shingles lower minima and raise maxima."""
+    shingles = np.random.default_rng(5).integers(0, 1 << 63, 400).astype(np.uint64)
+    few, many = (min_max_signature(s).astype(np.int64).reshape(-1, BAND_VALUES) for s in (shingles[:4], shingles))
+    assert ((many <= few).all(axis=1) | (many >= few).all(axis=1)).all()
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     encoder = Encoder(vocabulary(None))
     rows = pack_documents(docs, capacity=64).toPandas()
