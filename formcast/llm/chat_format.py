@@ -22,11 +22,10 @@ MARKS = {"system": ("[SYSTEM_PROMPT]", "[/SYSTEM_PROMPT]"), "user": ("[INST]", "
 NAME, NAME_END, END = "[ROLE]", "[/ROLE]", "</s>"
 
 _CONTROLS = [m for marks in MARKS.values() for m in marks if m] + [NAME, NAME_END]
-_ANY = "|".join(re.escape(c) for c in _CONTROLS)
 _INNER = "|".join(re.escape(c[1:]) for c in _CONTROLS)
 _OPENINGS = "|".join(re.escape(before) for before, _ in MARKS.values() if before)
 # One turn: what opens it, its text, and the next control string, whichever it is.
-_TURN = rf"(?s)({_OPENINGS}|{re.escape(NAME)}.*?{re.escape(NAME_END)}|)(.*?)({_ANY})"
+_TURN = rf"(?s)({_OPENINGS}|{re.escape(NAME)}.*?{re.escape(NAME_END)}|)(.*?)([<\[](?:{_INNER}))"
 
 
 def escaped(text: Column) -> Column:
