@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast import STATS
+from formcast.operators import boosting
 from formcast.operators import features as ft
 from formcast.operators import registry as reg
 from formcast.operators import training as tr
@@ -252,6 +253,12 @@ def walk_forward_cv(spark: SparkSession, root: str, learner: str = "linear",
     return cross_validate(cases, folds, wh=wh, learner=learner, settings=settings)[0]
 
 
+def early_stopping(spark: SparkSession, root: str, patience: int = 50, max_rounds: int = 100) -> DataFrame:
+    """The best tree count of every walk-forward fold, and the errors on the way."""
+    cases = _cases(spark, root)
+    return boosting.early_stopping(cases, materialize(val.walk_forward_folds(cases)), patience, max_rounds)
+
+
 def tune_params(spark: SparkSession, root: str, trials: int = tr.TRIALS) -> DataFrame:
     cases = _cases(spark, root)
     folds = val.walk_forward_folds(cases)

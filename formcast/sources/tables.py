@@ -81,6 +81,11 @@ class _FileSystem:
         fs.delete(p, True)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under ``new_run_folder``."""
+    _FileSystem(spark).delete(path)
+
+
 class Warehouse:
     """The six stored tables plus landed feeds, by name.
 
