@@ -310,26 +310,34 @@ def is_complete() -> Column:
     return cond & ((F.col("stat") != "pts") | fga)
 
 
-def rows_for_latest(logs: DataFrame, games: DataFrame, as_of=None) -> DataFrame:
-    """The log rows that each player's newest feature row depends on: every game
-    of the player's latest season (season means and counter) and the player's
-    ``HALO + 1`` newest distinct games (the 10-game frames and the rest gap of
-    every copy of the newest game). Features of the newest rows computed from
-    these rows equal those computed from the whole history, at the cost of one
-    season instead of all seasons.
-
-    The latest season is a per-player aggregate and the newest games a ranked
-    limit that Spark cuts on the map side, so no player's history is sorted whole.
-    """
+def player_seasons(logs: DataFrame, games: DataFrame, as_of=None) -> DataFrame:
+    """One row per player and season up to ``as_of``: games, mean minutes, first
+    date, and the latest game with its date and the player's team."""
     g = games_as_of(games, as_of).select("game_id", "game_date", "season")
-    j = logs.join(g, "game_id")
-    latest = (j.groupBy("player_id").agg(F.max(F.struct("game_date", "game_id", "season")).alias("_l"))
-              .select("player_id", F.col("_l.season").alias("_latest_season")))
-    newest = F.dense_rank().over(newest_first("player_id"))
-    recent = j.withColumn("_r", newest).where(F.col("_r") <= HALO + 1).drop("_r")
-    same = j.join(latest, "player_id").where(F.col("season") == F.col("_latest_season"))
-    older = recent.join(latest, "player_id").where(F.col("season") != F.col("_latest_season"))
-    return same.unionByName(older).select(*logs.columns)
+    return (logs.select("player_id", "game_id", "team_id", "min").join(g, "game_id").groupBy("player_id", "season")
+            .agg(F.count(F.lit(1)).alias("n_games"), F.avg("min").alias("avg_min"), F.min("game_date").alias("first_date"),
+                 F.max(F.struct("game_date", "game_id", "team_id")).alias("latest")))
+
+
+def rows_for_latest(logs: DataFrame, games: DataFrame, as_of=None, seasons: DataFrame | None = None) -> DataFrame:
+    """The logs that each player's newest feature row, or the next one, depends on:
+    the seasons that can hold one of the player's ``HALO + 1`` newest games, and the
+    latest season in any case. Features of the newest rows computed from these equal
+    those computed from the whole history.
+
+    A season drops out once the seasons that began after its end hold enough games.
+    ``seasons`` is ``player_seasons`` of these players, if it is at hand already.
+    """
+    seasons = player_seasons(logs, games, as_of) if seasons is None else seasons
+    each = F.struct("season", "n_games", "first_date", F.col("latest.game_date").alias("last_date"))
+    own = seasons.groupBy("player_id").agg(F.collect_list(each).alias("all"))  # a player's few seasons
+
+    def later(s: Column) -> Column:
+        return F.aggregate(F.filter("all", lambda t: t["first_date"] > s["last_date"]), F.lit(0).cast("long"), lambda n, t: n + t["n_games"])
+
+    needed = own.select("player_id", F.inline(F.filter("all", lambda s: later(s) <= HALO))).select("player_id", "season")
+    g = games_as_of(games, as_of).select("game_id", "season")
+    return logs.join(g, "game_id").join(needed, ["player_id", "season"], "left_semi").select(*logs.columns)
 
 
 def complete_cases(features: DataFrame, stat: str | None = None) -> DataFrame:

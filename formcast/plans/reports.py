@@ -109,6 +109,22 @@ FROM lf JOIN ct ON ct.player_id = lf.player_id JOIN sides s ON s.team_id = ct.te
 LEFT JOIN ltr ON ltr.team_id = s.opp
 """
 
+_FORM = ("pts", "min", "fga", "reb", "ast", "fg3m")
+_THIS_SEASON = f"""(SELECT CAST(y AS VARCHAR) || '-' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0')
+  FROM (SELECT year({_TODAY}) - CASE WHEN month({_TODAY}) >= 10 THEN 0 ELSE 1 END AS y))"""
+FRESH_INFERENCE_SQL = _logs_cte(_YESTERDAY) + """,
+newest AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date DESC, game_id DESC) AS rn FROM pl),
+form AS (
+  SELECT player_id, """ + ", ".join(f"avg({c}) FILTER (rn <= {n}) AS roll{n}_{c}" for c in _FORM for n in (5, 10)) + ", " + ", ".join(
+    f"avg({c}) FILTER (season = {_THIS_SEASON}) AS season_avg_{c}" for c in _FORM if c != "fga") + f""",
+         CAST(count(pts) FILTER (season = {_THIS_SEASON}) AS INTEGER) AS games_played_season
+  FROM newest GROUP BY player_id
+)
+SELECT i.player_id, i.game_id, i.game_date, {_THIS_SEASON} AS season, i.team_id, i.opp_team_id,
+       f.* EXCLUDE (player_id), i.rest_days, i.is_back_to_back, i.is_home, i.opp_def_rating_roll10, i.opp_pace_roll10,
+       CASE WHEN f.games_played_season < 10 THEN 1 ELSE 0 END AS is_cold_start
+FROM ({INFERENCE_FEATURES_SQL}) i JOIN form f ON f.player_id = i.player_id
+"""
 COVERAGE_SUMMARY_SQL = "WITH " + _universe_sql(_LATEST) + f"""
 SELECT (SELECT count(*) FROM qp) AS universe, (SELECT count(*) FROM qp WHERE is_active) AS active,
        (SELECT count(*) FROM qp WHERE NOT is_active) AS inactive, {_SLATE_DAY} AS slate_date,
@@ -377,9 +393,7 @@ def latest_team_ratings(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def latest_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     wh = reader(spark, root)
     day = _as_of(wh, as_of)
-    logs, games = wh["player_game_logs"], wh["games"]
-    universe = uv.qualifying_players(logs, games, wh["players"], day)
-    rows = uv.latest_features(logs, games, wh["team_game_logs"], universe, day)
+    rows = uv.latest_features(wh["player_game_logs"], wh["games"], wh["team_game_logs"], wh["players"], day)
     return rows.select("player_id", "game_id", "game_date", "season", "roll10_pts", "season_avg_pts",
                        "games_played_season")
 
@@ -397,6 +411,15 @@ def inference_features(spark: SparkSession, root: str, today=None) -> DataFrame:
     return scoring_rows(spark, root, today)[0].select(*uv.INFERENCE_COLUMNS)
 
 
+def fresh_inference(spark: SparkSession, root: str, today=None) -> DataFrame:
+    """Scoring rows for ``today`` whose form features include each player's latest game."""
+    wh = reader(spark, root)
+    day = as_date(today) or next_slate_date(wh["schedule_feed"])
+    sched = ing.read_schedule(wh["schedule_feed"], day)
+    rows = uv.fresh_rows(wh["player_game_logs"], wh["games"], wh["team_game_logs"], wh["players"], sched, day)
+    return rows.select(*uv.FRESH_COLUMNS)
+
+
 def coverage_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     wh = reader(spark, root)
     universe = uv.qualifying_players(wh["player_game_logs"], wh["games"], wh["players"], _as_of(wh, as_of))
