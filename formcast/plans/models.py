@@ -23,6 +23,7 @@ from formcast import STATS
 from formcast.operators import boosting
 from formcast.operators import features as ft
 from formcast.operators import registry as reg
+from formcast.operators import replay
 from formcast.operators import training as tr
 from formcast.operators import validation as val
 from formcast.plans.common import as_date, latest_game_date, reader, scalar, writer
@@ -259,6 +260,33 @@ def early_stopping(spark: SparkSession, root: str, patience: int = 50, max_round
     return boosting.early_stopping(cases, materialize(val.walk_forward_folds(cases)), patience, max_rounds)
 
 
+def replay_season(spark: SparkSession, root: str, first=None, last=None, retrain_days: int = 14, rounds: int = 60) -> DataFrame:
+    """Each day from ``first`` to ``last`` (default: the latest game's season) scored
+    as it would have been that morning, with models fitted on earlier games every
+    ``retrain_days`` days, next to what then happened."""
+    wh = reader(spark, root)
+    logs, games, team_logs = wh["player_game_logs"], wh["games"], wh["team_game_logs"]
+    season = scalar(games.agg(F.max_by("season", F.struct("game_date", "game_id"))))
+    bounds = games.where(F.col("season") == season).agg(F.min("game_date"), F.max("game_date")).first()
+    first, last = as_date(first) or bounds[0], as_date(last) or bounds[1]
+    feats = _features(spark, root, last)
+    cases = materialize(all_complete_cases(feats))
+    cutoffs = [first + dt.timedelta(d - 1) for d in range(0, (last - first).days + 1, retrain_days)]
+    fitted = [boosting.Booster((s, c), s, c, max_rounds=rounds) for s in STATS for c in cutoffs]
+    boosting.boost(cases, fitted)
+    known = cases.where("stat = 'pts'").agg(*[F.max(F.when(F.col("game_date") <= F.lit(c), F.col("game_date"))) for c in cutoffs]).first()
+    turn = F.floor(F.datediff("game_date", F.lit(first)) / retrain_days).cast("int")
+    rows = replay.scoring_rows(feats, logs, games, team_logs, wh["players"], first, last)
+    numbered = ft.stat_feature_set(rows.withColumns({s: F.lit(None).cast("int") for s in STATS})).withColumn(
+        "model", F.element_at(F.create_map(*[F.lit(x) for i, s in enumerate(STATS) for x in (s, i * len(cutoffs))]), F.col("stat")) + turn)
+    scored = (boosting.predictions(numbered, fitted, ["stat", "player_id", "game_id", "game_date"]).groupBy("player_id", "game_id", "game_date")
+              .agg(*[F.max(F.when(F.col("stat") == s, F.col("predicted"))).alias(f"predicted_{s}") for s in STATS]))
+    actual = logs.select("player_id", "game_id", *[F.col(s).alias(f"actual_{s}") for s in STATS])
+    ends = F.array(*[F.lit(d).cast("date") for d in known])
+    return (scored.join(actual, ["player_id", "game_id"], "left")
+            .select("player_id", "game_id", "game_date", F.get(ends, turn).alias("train_end_date"), *[f"predicted_{s}" for s in STATS], *[f"actual_{s}" for s in STATS]))
+
+
 def tune_params(spark: SparkSession, root: str, trials: int = tr.TRIALS) -> DataFrame:
     cases = _cases(spark, root)
     folds = val.walk_forward_folds(cases)
