@@ -3,6 +3,8 @@ functions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,6 +71,18 @@ def stat_value(stat: str | Column, zero_missing: bool) -> Column:
     return expr
 
 
+def changed_columns(columns: Sequence[str], old: str, new: str, tolerance: float = 0.0) -> Column:
+    """Names of the ``columns`` in which two aliased rows differ, in alphabetical
+    order. Two NULLs are equal, NULL differs from any value, and numbers may differ
+    by a share of ``tolerance``."""
+    def name(c: str) -> Column:
+        a, b = F.col(f"{old}.{c}"), F.col(f"{new}.{c}")
+        close = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)) if tolerance else F.lit(False)
+        return F.when(~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False))), F.lit(c))
+
+    return F.array_compact(F.array(*[name(c) for c in sorted(columns)]))
+
+
 # Abramowitz and Stegun (1964), formula 26.2.17: coefficients of the
 # polynomial approximation of the standard normal upper tail.
 _AS_P = 0.2316419

@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.operators import features as ft
 from formcast.operators import ingest as ing
+from formcast.operators import upkeep
 from formcast.operators.features import game_sides
 from formcast.plans.common import as_date, latest_game_date, next_slate_date, reader, writer
 from formcast.plans.store import materialize, upsert_into
@@ -221,6 +223,29 @@ def ingest_game_date(wh: Warehouse, game_date: dt.date) -> DataFrame:
         "game_date date, n_games bigint, n_logs bigint")
 
 
+def refresh_stored_features(wh: Warehouse, box_scores: DataFrame) -> DataFrame:
+    """Load feed rows and bring the stored feature table up to date with them.
+
+    Only the features that a new or changed game can reach are computed again, and
+    only partitions with a difference are rewritten. The table is built first if
+    there is none. Returns the new and changed rows with what changed.
+    """
+    def context(logs: DataFrame) -> DataFrame:
+        return materialize(ft.logs_in_context(logs.join(fed, "game_id", "left_semi"), wh["games"], wh["team_game_logs"]))
+
+    if not wh.exists("stored_features"):
+        wh.overwrite("stored_features", ft.build_features(wh["player_game_logs"], wh["games"], wh["team_game_logs"]))
+    fed = materialize(box_scores.select(F.col("GAME_ID").alias("game_id")).distinct())
+    before = context(wh["player_game_logs"])
+    load_games_and_logs(wh, box_scores)
+    places = materialize(upkeep.changed_places(before, context(wh["player_game_logs"])))
+    again = upkeep.features_again(wh["player_game_logs"], wh["games"], wh["team_game_logs"], places)
+    found = materialize(upkeep.feature_changes(wh["stored_features"], again))
+    if not found.isEmpty():
+        upsert_into(wh, "stored_features", found.drop("status", "changed"))
+    return found
+
+
 def filled_actuals(predictions: DataFrame, logs: DataFrame, games: DataFrame, days) -> DataFrame:
     """Predictions whose actual points are NULL and can now be filled from the
     logs of the games on ``days`` (a date or a list of dates), with the filled
@@ -421,6 +446,12 @@ def upsert_player_logs(spark: SparkSession, root: str) -> DataFrame:
     return wh["player_game_logs"]
 
 
+def refresh_features(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed feed and update the stored feature table with it."""
+    wh = writer(spark, root, "refresh")
+    return refresh_stored_features(wh, wh["box_scores"]).select("player_id", "game_id", "game_date", "season", "status", "changed")
+
+
 def upsert_players(spark: SparkSession, root: str) -> DataFrame:
     wh = writer(spark, root, "upsert-players")
     players_from_roster(wh)

@@ -122,6 +122,22 @@ PROP_LINES = _struct(
     ("opp_team_id", T.LongType()),
 )
 
+_FORM = ("pts", "min", "fga", "reb", "ast", "fg3m")
+_INT_FEATURES = ("games_played_season", "rest_days", "is_back_to_back", "is_home")
+
+FEATURES = _struct(
+    ("player_id", T.LongType()),
+    ("game_id", T.StringType()),
+    ("game_date", T.DateType()),
+    ("season", T.StringType()),
+    *[(f"roll{n}_{c}", T.DoubleType()) for c in _FORM for n in (5, 10)],
+    *[(f"season_avg_{c}", T.DoubleType()) for c in _FORM if c != "fga"],
+    *[(c, T.IntegerType()) for c in _INT_FEATURES],
+    ("opp_def_rating_roll10", T.DoubleType()),
+    ("opp_pace_roll10", T.DoubleType()),
+    *[(c, T.IntegerType()) for c in ("is_cold_start", "pts", "reb", "ast", "fg3m")],
+)
+
 TABLES = {
     "games": GAMES,
     "players": PLAYERS,
@@ -135,6 +151,7 @@ TABLES = {
     "schedule_feed": SCHEDULE_FEED,
     "teams": TEAMS,
     "prop_lines": PROP_LINES,
+    "stored_features": FEATURES,
 }
 
 # Keys of the stored tables; merges keep them unique.
@@ -145,4 +162,5 @@ KEYS = {
     "team_game_logs": ("team_id", "game_id"),
     "model_runs": ("run_id",),
     "predictions": ("model_run_id", "player_id", "game_id"),
+    "stored_features": ("player_id", "game_id"),
 }

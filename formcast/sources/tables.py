@@ -28,6 +28,7 @@ _PARTITION_KEYS = {
     "games": "game_id",
     "player_game_logs": "game_id",
     "team_game_logs": "game_id",
+    "stored_features": "game_id",
     "predictions": "model_run_id",
 }
 
