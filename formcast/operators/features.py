@@ -262,6 +262,20 @@ def opponent_features(pl: DataFrame, tl: DataFrame) -> DataFrame:
             .select("player_id", "game_id", "opp_team_id", "opp_def_rating_roll10", "opp_pace_roll10"))
 
 
+def defense_form(logs: DataFrame, games: DataFrame, as_of=None, window: int = 10) -> DataFrame:
+    """What each team allowed its opponents on average over its previous ``window``
+    games: a row per team and game up to ``as_of``, without looking ahead.
+
+    A team allows what the logs of its opponent's players add up to. A game without
+    any value keeps its place among the games but is left out of the mean.
+    """
+    scored = (logs.groupBy("game_id", F.col("team_id").alias("opp_team_id"))
+              .agg(*[F.sum(F.col(s).cast("long")).alias(f"_{s}") for s in STATS]))
+    before = Window.partitionBy("team_id").orderBy("game_date", "game_id").rowsBetween(-window, -1)
+    return (game_sides(games_as_of(games, as_of)).join(scored, ["game_id", "opp_team_id"], "left")
+            .select("team_id", "game_id", "game_date", "season", "opp_team_id", *[F.avg(f"_{s}").over(before).alias(f"allowed{window}_{s}") for s in STATS]))
+
+
 def build_features(logs: DataFrame, games: DataFrame, team_logs: DataFrame, as_of=None,
                    chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """The 32-column pre-game feature matrix, one row per player game."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.functions.columns import nan_to_null, truncate_int
+from formcast.functions.columns import changed_columns, nan_to_null, truncate_int
 from formcast.operators.features import game_sides
 from formcast.schemas import FEED_MEASURES, MEASURES
 
@@ -91,6 +91,20 @@ def logs_with_valid_game(merged: DataFrame, games: DataFrame) -> DataFrame:
     return merged.join(games.select("game_id"), "game_id", "left_semi").select(*LOG_COLUMNS)
 
 
+def reconcile(merged: DataFrame, logs: DataFrame) -> DataFrame:
+    """Merged feed rows whose log is missing or holds other values, with the names
+    of the differing columns and whether the feed knows both sides of the game, so
+    that an upsert would take the row."""
+    columns = [c for c in LOG_COLUMNS if c not in ("player_id", "game_id")]
+    feed = merged.join(derive_games(merged).select("game_id", F.lit(True).alias("loadable")), "game_id", "left")
+    both = feed.alias("f").join(logs.alias("s"), [F.col(f"f.{k}") == F.col(f"s.{k}") for k in ("player_id", "game_id")], "left")
+    missing = F.col("s.player_id").isNull()
+    return (both.select("f.player_id", "f.game_id", "f.game_date", F.when(missing, "missing").otherwise("changed").alias("status"),
+                        F.when(missing, F.array().cast("array<string>")).otherwise(changed_columns(columns, "s", "f")).alias("changed"),
+                        F.col("f.pts").alias("feed_pts"), F.col("s.pts").alias("stored_pts"), F.coalesce("f.loadable", F.lit(False)).alias("loadable"))
+            .where((F.col("status") == "missing") | (F.size("changed") > 0)))
+
+
 def career_overlap(roster: DataFrame, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
     """Roster rows whose career overlaps [first_year, last_year].
 

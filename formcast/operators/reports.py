@@ -162,21 +162,29 @@ def feature_snapshot(played_history: DataFrame) -> DataFrame:
                       F.when(F.col("gps") < ft.COLD_START_GAMES, 1).otherwise(0).alias("is_cold_start"))
 
 
-def recent_series(lines: DataFrame, played_history: DataFrame, n: int = 20) -> DataFrame:
+def recent_series(lines: DataFrame, played_history: DataFrame, combo_preds: DataFrame, n: int = 20) -> DataFrame:
     """The newest ``n`` played games per line (against its opponent when given),
-    each flagged when its value is strictly above the line. A line of 0 means
-    no line; games are then compared with the mean value of those games."""
+    each flagged when its value is strictly above ``reference``. That is the line; a
+    line of 0 means no line, and games are then compared with the player's
+    prediction in ``combo_preds`` (of several, that with the most predicted points),
+    or without one with the mean value of those games."""
     if n not in SERIES_SIZES:
         raise ValueError(f"n must be one of {SERIES_SIZES}")
     vals = _history_values(played_history)
-    ln = _numbered(lines.where(F.col("line") > 0)).withColumnRenamed("opp_team_id", "_opp")
+    ln = _numbered(lines).withColumnRenamed("opp_team_id", "_opp")
     j = ln.join(vals, ["player_id", "stat"], "inner").where(
         F.col("_opp").isNull() | (F.col("opp_team_id") == F.col("_opp")))
     pos = F.row_number().over(Window.partitionBy("_line").orderBy(F.col("game_date").desc(), F.col("game_id").desc()))
     top = j.withColumn("pos", pos.cast("int")).where(F.col("pos") <= n)
-    ref = F.when(F.col("line") > 0, F.col("line")).otherwise(F.avg("value").over(Window.partitionBy("_line")))
-    return top.select("player_id", "stat", "line", F.col("_opp").alias("opp_team_id"), "game_id", "pos",
-                      "value", (F.col("value") > ref).alias("above"))
+    points = F.max(F.when(F.col("stat") == "pts", F.col("predicted"))).over(Window.partitionBy("model_run_id", "player_id", "game_id"))
+    best = (combo_preds.withColumn("_points", points).groupBy("player_id", "stat")
+            .agg(F.max(F.struct("_points", "model_run_id", "game_id", "predicted")).alias("_best"))
+            .select("player_id", "stat", F.col("_best.predicted").alias("_predicted")))
+    mean = F.avg("value").over(Window.partitionBy("_line"))
+    ref = F.when(F.col("line") > 0, F.col("line")).otherwise(F.coalesce("_predicted", mean))
+    return (top.join(best, ["player_id", "stat"], "left").withColumn("reference", ref)
+            .select("player_id", "stat", "line", F.col("_opp").alias("opp_team_id"), "game_id", "pos", "value", "reference",
+                    (F.col("value") > F.col("reference")).alias("above")))
 
 
 def team_labels(sides: DataFrame, teams: DataFrame) -> DataFrame:

@@ -41,6 +41,16 @@ UNION ALL
 SELECT away_team_id AS team_id, game_id, game_date, season, 0 AS is_home, home_team_id AS opp_team_id FROM games
 """
 
+DEFENSE_FORM_SQL = f"""
+WITH scored AS (
+  SELECT game_id, team_id, sum(pts) AS pts, sum(reb) AS reb, sum(ast) AS ast, sum(fg3m) AS fg3m FROM player_game_logs GROUP BY ALL
+)
+SELECT s.team_id, s.game_id, s.game_date, s.season, s.opp_team_id, {", ".join(
+    f"avg(o.{c}) OVER (PARTITION BY s.team_id ORDER BY s.game_date, s.game_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS allowed10_{c}"
+    for c in ("pts", "reb", "ast", "fg3m"))}
+FROM ({GAME_SIDES_SQL}) s LEFT JOIN scored o ON o.game_id = s.game_id AND o.team_id = s.opp_team_id
+"""
+
 PLAYER_LOGS_AS_OF_SQL = _LOGS_AS_OF_SQL + "SELECT * FROM pl"
 
 TEAM_LOGS_AS_OF_SQL = _LOGS_AS_OF_SQL + "SELECT * FROM tl"
@@ -212,6 +222,12 @@ def build_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return spark.read.parquet(path).select(*ft.FEATURE_COLUMNS)
 
 
+def defense_form(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """What each team allowed its opponents over its previous 10 games."""
+    wh = reader(spark, root)
+    return ft.defense_form(wh["player_game_logs"], wh["games"], as_date(as_of))
+
+
 def complete_cases(spark: SparkSession, root: str, stat: str = "pts", as_of=None) -> DataFrame:
     return ft.complete_cases(feature_matrix(spark, root, as_of), stat)
 

@@ -9,6 +9,7 @@ returning the new table. The ``*_SQL`` constants restate the results in SQL.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from formcast.schemas import FEED_MEASURES
 from formcast.sources.feeds import read_feed
 from formcast.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 STORED_TABLES = ("games", "players", "player_game_logs", "team_game_logs", "model_runs", "predictions")
 
 # ---------------------------------------------------------------- SQL checks
@@ -82,6 +85,19 @@ GROUP BY 1
 
 LOGS_WITH_VALID_GAME_SQL = _MERGED_SQL + "SELECT * FROM vl"
 
+_COMPARED = sorted(("team_id", "min", *(m.lower() for m in FEED_MEASURES if m != "MIN")))
+RECONCILE_FEED_SQL = _MERGED_SQL + f""",
+j AS (
+  SELECT m.player_id, m.game_id, m.game_date, s.player_id IS NULL AS missing, m.pts AS feed_pts, s.pts AS stored_pts,
+         m.game_id IN (SELECT game_id FROM dg) AS loadable,
+         concat_ws(',', {", ".join(f"CASE WHEN m.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _COMPARED)}) AS changed
+  FROM merged m LEFT JOIN player_game_logs s ON s.player_id = m.player_id AND s.game_id = m.game_id
+)
+SELECT player_id, game_id, game_date, CASE WHEN missing THEN 'missing' ELSE 'changed' END AS status,
+       CASE WHEN missing THEN [] ELSE string_split(changed, ',') END AS changed, feed_pts, stored_pts, loadable
+FROM j WHERE missing OR changed <> ''
+"""
+
 UPSERT_GAMES_SQL = _MERGED_SQL + """
 SELECT * FROM games WHERE game_id NOT IN (SELECT game_id FROM dg)
 UNION ALL SELECT * FROM dg
@@ -446,6 +462,12 @@ def upsert_player_logs(spark: SparkSession, root: str) -> DataFrame:
     return wh["player_game_logs"]
 
 
+def reconcile_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Player games of the landed feed that the stored logs lack or hold with other values."""
+    wh = reader(spark, root)
+    return ing.reconcile(materialize(ing.merge_feeds(ing.normalize(wh["box_scores"]))), wh["player_game_logs"])
+
+
 def refresh_features(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed feed and update the stored feature table with it."""
     wh = writer(spark, root, "refresh")
@@ -465,10 +487,14 @@ def upsert_team_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_actuals(spark: SparkSession, root: str, game_date=None) -> DataFrame:
-    """Fill actual points for ``game_date`` (default: the latest stored game date)."""
+    """Fill actual points for ``game_date`` (default: the latest stored game date).
+    The number of filled rows is logged and appended to ``filled_actuals`` beside the table."""
     wh = writer(spark, root, "actuals")
     day = as_date(game_date) or latest_game_date(wh["games"])
-    backfill_actual_pts(wh, day)
+    filled = backfill_actual_pts(wh, day)
+    log.info("%s: filled the actual points of %d predictions", day, filled)
+    report = spark.createDataFrame([(day, filled)], "game_date date, n_filled bigint")
+    report.write.mode("append").parquet(f"{wh.root}/filled_actuals")
     return wh["predictions"]
 
 

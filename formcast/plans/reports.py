@@ -232,18 +232,6 @@ SELECT player_id, '{s}' AS stat, round_even(r5_{_snapshot_source(s)}, 1) AS roll
   {"round_even(r10_fga, 1)" if s == "pts" else "CAST(NULL AS DOUBLE)"} AS roll10_fga,
   gps AS games_played_season, CASE WHEN gps < 10 THEN 1 ELSE 0 END AS is_cold_start FROM agg""" for s in ALL_STATS)
 
-RECENT_SERIES_SQL = _HISTORY_CTE + f""", v AS ({_values_sql('p')}),
-ln AS (SELECT row_number() OVER () AS lid, * FROM prop_lines WHERE line > 0),
-j AS (
-  SELECT ln.lid, ln.player_id, ln.stat, ln.line, ln.opp_team_id, v.game_id, v.value,
-         row_number() OVER (PARTITION BY ln.lid ORDER BY v.game_date DESC, v.game_id DESC) AS pos
-  FROM ln JOIN v ON v.player_id = ln.player_id AND v.stat = ln.stat
-  WHERE ln.opp_team_id IS NULL OR v.opp_team_id = ln.opp_team_id
-)
-SELECT player_id, stat, line, opp_team_id, game_id, CAST(pos AS INTEGER) AS pos, value, value > line AS above
-FROM j WHERE pos <= 20
-"""
-
 TEAM_LABELS_SQL = """
 WITH s AS (
   SELECT home_team_id AS team_id, game_id, 1 AS is_home, away_team_id AS opp_team_id FROM games
@@ -286,6 +274,26 @@ SLATE_SQL = _SLATE_CTE + "SELECT * FROM sl"
 
 COMBO_PREDICTIONS_SQL = _SLATE_CTE + "SELECT * FROM cp"
 
+RECENT_SERIES_SQL = _HISTORY_CTE + f""", v AS ({_values_sql('p')}),
+ln AS (SELECT row_number() OVER () AS lid, * FROM prop_lines),
+j AS (
+  SELECT ln.lid, ln.player_id, ln.stat, ln.line, ln.opp_team_id, v.game_id, v.value,
+         row_number() OVER (PARTITION BY ln.lid ORDER BY v.game_date DESC, v.game_id DESC) AS pos
+  FROM ln JOIN v ON v.player_id = ln.player_id AND v.stat = ln.stat
+  WHERE ln.opp_team_id IS NULL OR v.opp_team_id = ln.opp_team_id
+),
+best AS (
+  SELECT c.player_id, c.stat, c.predicted FROM ({COMBO_PREDICTIONS_SQL}) c
+  JOIN ({COMBO_PREDICTIONS_SQL}) q ON q.stat = 'pts' AND q.player_id = c.player_id AND q.game_id = c.game_id AND q.model_run_id = c.model_run_id
+  QUALIFY row_number() OVER (PARTITION BY c.player_id, c.stat ORDER BY q.predicted DESC NULLS LAST, c.model_run_id DESC, c.game_id DESC) = 1
+),
+r AS (
+  SELECT j.*, CASE WHEN line > 0 THEN line ELSE coalesce(best.predicted, avg(value) OVER (PARTITION BY lid)) END AS reference
+  FROM j LEFT JOIN best ON best.player_id = j.player_id AND best.stat = j.stat WHERE pos <= 20
+)
+SELECT player_id, stat, line, opp_team_id, game_id, CAST(pos AS INTEGER) AS pos, value, reference, value > reference AS above FROM r
+"""
+
 TOP_PREDICTIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY predicted_pts DESC NULLS LAST, player_id, game_id, model_run_id) AS INTEGER) AS rank,
        model_run_id, player_id, game_id, predicted_pts AS predicted
@@ -474,7 +482,7 @@ def feature_snapshot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def recent_series(spark: SparkSession, root: str, n: int = 20, as_of=None) -> DataFrame:
     wh = reader(spark, root)
-    return rp.recent_series(wh["prop_lines"], rp.played(_history(wh, as_of)), n)
+    return rp.recent_series(wh["prop_lines"], rp.played(_history(wh, as_of)), rp.combo_predictions(_slate(wh)), n)
 
 
 def team_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (q.games_played, q.GAMES_PLAYED_SQL),
     (q.matchup_context, q.MATCHUP_CONTEXT_SQL),
     (q.opponent_features, q.OPPONENT_FEATURES_SQL),
+    (q.defense_form, q.DEFENSE_FORM_SQL),
     (q.build_features, q.BUILD_FEATURES_SQL),
     (q.complete_cases, q.COMPLETE_CASES_SQL),
     (q.stat_feature_set, q.STAT_FEATURE_SET_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (q.derive_games, q.DERIVE_GAMES_SQL),
     (q.dropped_games, q.DROPPED_GAMES_SQL),
     (q.logs_with_valid_game, q.LOGS_WITH_VALID_GAME_SQL),
+    (q.reconcile_feed, q.RECONCILE_FEED_SQL),
     (q.upsert_games, q.UPSERT_GAMES_SQL),
     (q.upsert_player_logs, q.UPSERT_PLAYER_LOGS_SQL),
     (q.load_roster, q.LOAD_ROSTER_SQL),
