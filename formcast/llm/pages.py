@@ -1,18 +1,19 @@
 """Main text of web pages by text-to-tag ratios.
 
 The standard library's parser streams a page's events into lines, one for each
-block element. Lines within navigation, page headers and footers, sidebars,
-forms, scripts and styles are left out by element or role. Adverts, notices,
-comments and the like are known by class name or id, and left out unless their text
-has as few tags and links as the rest of the page. Of the rest, each line's ratio of text to tags is smoothed
-with a Gaussian over its neighbours, and a threshold parts content from other
-lines. The region that holds content, an article or main element where the page
-has one and else the element around all content, is returned as a whole, so short paragraphs inside it stay.
+block element, and into a bare tree of those elements. Lines within navigation, page
+headers and footers, sidebars, forms, scripts and styles are left out by element or
+role; adverts, notices, comments and the like by class name or id, unless such an
+element wraps the whole page. Of the rest, each line's ratio of text to tags is
+smoothed with a Gaussian over its neighbours, and a threshold parts content from other
+lines. The smallest container around all content is returned as a whole, so short
+paragraphs inside it stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,7 +30,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("script style noscript template svg math iframe object canvas audio video head title".split())
 _ASIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
 _REGIONS = frozenset(("article", "main"))
-_CONTAINERS = frozenset(("body", "div", "section", "td"))
+_CONTAINERS = frozenset(("body", "div", "section", "td", *_REGIONS))
+_HEADINGS = frozenset(("h1", "h2", "h3"))
 _ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
 #: Words in class names and ids that mark something other than the article.
 _NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|
@@ -38,123 +40,84 @@ _NAMES = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|adsense|banner|bre
     widget)(?:$|[\s_-])""", re.I | re.X)
 #: Names that tell how a page is laid out, not what an element holds.
 _LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[_-][\w-]+", re.I)
-#: Characters a tag that text of a named element has at least if it is content.
-_LEAST_RATIO = 25
+#: A named element that holds more than half of a page's text wraps the page, if the
+#: paragraphs outside of all such elements hold less than this share of it.
+_REST = 0.05
 
 
-class _Lines(HTMLParser):
-    """Collects ``(text, tags, region, named element, characters in links)`` for each
-    block of a page, and the blocks ``(from, to)`` of each container."""
+class _Page(HTMLParser):
+    """Collects the lines of a page and a tree of its elements. A line is its text,
+    the tags since the line before, its element, and whether that is a heading. An
+    element is its tag, its parent, and whether its name marks it as something else."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, int]] = []
-        self.containers: list[tuple[int, int]] = []
-        self._open: list[tuple[str, int]] = []
-        self._named, self._named_depth, self._named_count, self._named_lists, self._tags_before = "", 0, 0, 0, 0
-        self._link, self._linked = False, 0
+        self.lines: list[tuple[str, int, int, bool]] = []
+        self.elements: list[tuple[str, int, bool]] = [("html", 0, False)]
+        self._stack: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, element, left out
+        self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = 0
-        self._regions: list[int] = []
-        self._count = 0
-        self._left_out, self._depth, self._lists = "", 0, 0
 
     def end_line(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.lines.append((text, self._tags, self._regions[0] if self._regions else 0,
-                                   self._named_count if self._named else 0, self._linked))
+                tag, element, _ = self._stack[-1]
+                self.lines.append((text, self._tags, element, tag in _HEADINGS))
                 self._tags = 0
-            self._parts, self._linked = [], 0
+            self._parts = []
 
-    def end_named(self) -> None:
-        self.end_line()
-        self._named, self._tags = "", self._tags_before
-
-    def close_containers(self, depth: int = 0) -> None:
-        self.containers += [(first, len(self.lines)) for _, first in self._open[depth:]]
-        del self._open[depth:]
+    def _pop(self) -> None:
+        tag, _, left_out = self._stack[-1]
+        if tag not in _INLINE or left_out:
+            self.end_line()
+        self._stack.pop()
+        self._open[tag] -= 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._left_out == "p" and tag not in _INLINE or self._left_out == tag == "li" and not self._lists:
-            self._left_out = ""  # its end tag was omitted
-        if self._left_out:
-            self._lists += tag in ("ul", "ol")
-            if tag == self._left_out:
-                self._depth += 1
-            if tag not in _REGIONS or self._left_out in _UNSEEN or self._other(tag, attrs):
-                return
-            self._left_out = ""  # the element before was never closed
-        if self._named and (tag in _REGIONS or self._named == "p" and tag not in _INLINE or self._named == tag == "li" and not self._named_lists):
-            self.end_named()
-        self._tags += 1
-        if tag not in _INLINE:
+        block = tag not in _INLINE
+        if block:
+            while self._stack[-1][0] in _INLINE or self._stack[-1][0] == "p" or tag == "li" == self._stack[-1][0]:
+                self._pop()  # its end tag was omitted
             self.end_line()
+        _, parent, left_out = self._stack[-1]
+        self._tags += not left_out
         if tag in _VOID:
             return
-        self._link |= tag == "a"
-        if tag in _CONTAINERS:
-            self._open.append((tag, len(self.lines)))
-        if self._named:
-            self._named_depth += tag == self._named
-            self._named_lists += tag in ("ul", "ol")
-        if self._other(tag, attrs):
-            self.end_line()
-            self._left_out, self._depth, self._lists = tag, 1, 0
-        elif not self._named and tag not in ("body", "html") and any(v and k in ("class", "id") and _NAMES.search(_LAYOUT.sub("", v)) for k, v in attrs):
+        other, named = self._other(tag, attrs), tag not in ("body", "html") and self._is_named(attrs)
+        if not (block or other or named):
+            return
+        if other or named:
             self.end_line()
-            self._named, self._named_depth, self._named_lists = tag, 1, 0
-            self._named_count += 1
-            self._tags_before, self._tags = self._tags, 1
-        elif tag in _REGIONS:
-            self._count += 1
-            self._regions.append(self._count)
+        if left_out and tag in _REGIONS and not other and not any(self._open[t] for t in _UNSEEN):
+            left_out = False  # the element before was never closed
+        self._stack.append((tag, len(self.elements), left_out or other))
+        self._open[tag] += 1
+        self.elements.append((tag, parent, named))
 
     def _other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _UNSEEN or tag in _ASIDE or (tag == "header" and not self._regions):
+        if tag in _UNSEEN or tag in _ASIDE or (tag == "header" and not any(self._open[t] for t in _REGIONS)):
             return True
         if tag in ("body", "html"):
             return False
-        return any(v and (k == "role" and v.lower() in _ROLES
-                          or k == "hidden" or k == "aria-hidden" and v == "true") for k, v in attrs)
+        return any(v and k == "role" and v.lower() in _ROLES or k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+
+    @staticmethod
+    def _is_named(attrs: list[tuple[str, str | None]]) -> bool:
+        return any(v and k in ("class", "id") and _NAMES.search(_LAYOUT.sub("", v)) for k, v in attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._left_out == "p" != tag and tag not in _INLINE or self._left_out == "li" and tag in ("ul", "ol") and not self._lists:
-            self._left_out = ""  # its end tag was omitted
-        if self._left_out:
-            self._lists -= tag in ("ul", "ol")
-            self._depth -= tag == self._left_out
-            if not self._depth or tag in ("body", "html"):
-                self._left_out = ""
-            if not self._left_out and tag in _CONTAINERS:
-                self._close(tag)
-            return
-        if self._named:
-            omitted = self._named == "p" != tag and tag not in _INLINE or self._named == "li" and tag in ("ul", "ol") and not self._named_lists
-            self._named_lists -= tag in ("ul", "ol")
-            self._named_depth -= tag == self._named
-            if omitted or not self._named_depth or tag in ("body", "html"):
-                self.end_named()
-                if not omitted:
-                    self._tags -= 1  # this end tag is the named element's own
-        self._link &= tag != "a"
-        self._tags += 1
+        self._tags += not self._stack[-1][2]
         if tag not in _INLINE:
             self.end_line()
-        if tag in _CONTAINERS:
-            self._close(tag)
-        if tag in _REGIONS and self._regions:
-            self._regions.pop()
-
-    def _close(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth][0] == tag:
-                return self.close_containers(depth)
+        if self._open[tag]:
+            while self._stack[-1][0] != tag:
+                self._pop()
+            self._pop()
 
     def handle_data(self, data: str) -> None:
-        if not self._left_out:
+        if not self._stack[-1][2]:
             self._parts.append(data)
-            self._linked += len(data) * self._link
 
 
 def smoothed(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
@@ -167,36 +130,45 @@ def smoothed(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The article text of a page; empty if it has none."""
-    page = _Lines()
+    page = _Page()
     page.feed(html)
     page.close()
     page.end_line()
-    page.close_containers()
     if not page.lines:
         return ""
-    texts, *columns = zip(*page.lines, strict=True)
-    tags, region, named, linked = map(np.array, columns)
-    sizes = np.array([len(t) for t in texts])
-    chars, marks, links = (np.bincount(named, c) for c in (sizes, tags, linked))
-    own = chars >= np.maximum(_LEAST_RATIO, chars[0] / max(marks[0], 1)) * np.maximum(marks, 1)
-    own &= 3 * links < chars
-    own[0] = True
-    left = np.flatnonzero(own[named])
+    texts, tags, at, heading = zip(*page.lines, strict=True)
+    sizes, own = np.array([len(t) for t in texts]), [0] * len(page.elements)
+    for size, e in zip(sizes.tolist(), at, strict=True):
+        own[e] += size
+    within = list(own)  # characters in an element and all below it
+    for e in range(len(within) - 1, 0, -1):
+        within[page.elements[e][1]] += within[e]
+    under, rest = [False] * len(own), 0
+    for e, (tag, parent, named) in enumerate(page.elements):
+        under[e] = named or under[parent]
+        rest += own[e] * (tag == "p" and not under[e])
+    wraps = rest < _REST * within[0]
+    gone = [False] * len(own)
+    for e, (_, parent, named) in enumerate(page.elements):
+        gone[e] = gone[parent] or named and not (wraps and 2 * within[e] > within[0])
+    left = np.array([i for i, e in enumerate(at) if not gone[e]], int)
     if not len(left):
         return ""
-    region = region[left]
-    ratios = smoothed(sizes[left] / np.maximum(tags[left], 1))
-    content = ratios >= min(ratios.std(), ratios.max())
-    if region.any():
-        inside = content & (region > 0)
-        keep = np.isin(region, region[inside if inside.any() else region > 0])
-    else:
-        found = np.flatnonzero(content)
-        first, last = left[found[0]], left[found[-1]]
-        around = [c for c in page.containers if c[0] <= first and last < c[1]]
-        begin, end = min(around, key=lambda c: c[1] - c[0], default=(0, len(texts)))
-        keep = (left >= min(begin, left[max(found[0] - 1, 0)])) & (left < end)  # with the heading above
-    return " ".join(texts[i] for i in left[keep])
+    ratios = smoothed(sizes[left] / np.maximum(np.array(tags)[left], 1))
+    content = left[ratios >= min(ratios.std(), ratios.max())]
+    around, e = set(), at[content[0]]
+    while e:
+        around.add(e)
+        e = page.elements[e][1]
+    region = at[content[-1]]
+    while region and (region not in around or page.elements[region][0] not in _CONTAINERS):
+        region = page.elements[region][1]
+    inside = [not region] + [False] * (len(own) - 1)
+    for e, (_, parent, _) in enumerate(page.elements):
+        inside[e] = e == region or inside[parent]
+    kept = [i for i in left if inside[at[i]]]
+    above = [i for i in left[left < kept[0]][-1:] if heading[i]]  # a title right above the region
+    return " ".join(texts[i] for i in above + kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

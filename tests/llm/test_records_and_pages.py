@@ -3,6 +3,7 @@
 import hashlib
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -96,6 +97,25 @@ def test_short_paragraphs_at_both_ends_stay_without_an_article_element():
     assert main_text(f"<body><nav>Home</nav><div>{body}</div><footer>Site</footer></body>") == " ".join(parts)
 
 
+@pytest.mark.parametrize("element", ["article", "div", "section"])
+def test_long_adverts_notices_and_comments_stay_out(element):
+    long = "Words that go on for a good while. " * 20
+    for name in ("ad", "cookie-notice", "comments"):
+        inside = f"<p>{long}</p><div class='{name}'><p>{long * 4}</p></div><p>End.</p>"
+        after = f"<{element}><h1>Title</h1><p>{long}</p><p>End.</p></{element}><div id='{name}'><p>{long * 4}</p></div>"
+        assert main_text(f"<body><{element}>{inside}</{element}></body>") == f"{long}End."
+        assert main_text(f"<body>{after}</body>") == f"Title {long}End."
+
+
+def test_broken_pages_take_linear_time():
+    times = []
+    for n in (20_000, 80_000):
+        start = time.process_time()
+        assert main_text("<div>" * n + "</section>" * n + "text") == "text"
+        times.append(time.process_time() - start)
+    assert times[1] < 10 * times[0]
+
+
 def test_pages_without_html(spark):
     rows = extract_text(spark.createDataFrame([(1, None, None), (2, "u", "<p>ü x</p>")], "page_id long, url string, html string")).collect()
     assert [(r.page_id, r.text, r.n_chars) for r in sorted(rows)] == [(1, "", 0), (2, "ü x", 3)]
