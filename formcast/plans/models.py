@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -306,6 +307,14 @@ def fit_model(spark: SparkSession, root: str) -> DataFrame:
     return fit_models(wh, feature_table(wh))
 
 
+def feature_importance(spark: SparkSession, root: str, settings: dict | None = None) -> DataFrame:
+    """How much each input matters to each stat's final model."""
+    wh = writer(spark, root, "importance")
+    feats = feature_table(wh)
+    fits = fit_models(wh, feats, settings).collect()
+    return reduce(DataFrame.unionByName, [tr.permutation_importance(feats, tr.load(spark, f["artifact_path"]), f["stat"]) for f in fits])
+
+
 def score_artifact(spark: SparkSession, root: str, stat: str = "pts", artifact_path: str | None = None) -> DataFrame:
     """Score every feature row with the model saved at ``artifact_path``, without
     the registry; without a path a model is fitted and saved first."""

@@ -64,3 +64,26 @@ def test_settling_fills_once(spark, duck, sf001):
     assert sum(r["n_filled"] for r in first.values()) > 0 and all(r["n_filled"] == 0 for r in again)
     assert all(r["n_open"] == first[r["game_date"]]["n_open"] for r in again)
     assert wh["predictions"].agg(F.count("actual_pts"), F.sum("actual_pts")).first() == stored
+
+
+def test_shuffled_inputs_use_each_value_once(spark):
+    rows = spark.range(5000).selectExpr("id % 70 as player_id", "cast(id as string) as game_id", "id")
+    placed = tr._placed(rows, "place", 3, buckets=16)
+    assert [r.place for r in placed.orderBy("place").collect()] == list(range(1, 5001))
+    assert abs(placed.stat.corr("id", "place")) < 0.05
+
+
+def test_importance_finds_the_input_that_decides(spark):
+    # Made-up features: points follow roll5_pts, one input never changes, the others are noise.
+    draw = np.random.default_rng(4)
+    inputs = stat_inputs("pts")
+    values = draw.normal(size=(800, len(inputs))).round(3)
+    values[:, inputs.index("is_home")] = 1
+    rows = [(i % 40, f"g{i}", None, int(10 * v[0]), *map(float, v)) for i, v in enumerate(values)]
+    frame = spark.createDataFrame(rows, f"player_id long, game_id string, game_date date, pts int, {', '.join(f'{c} double' for c in inputs)}")
+    model = tr.ridge_regressor("pts", 0.0, tr.training_rows(frame, "pts")).fit(tr.training_rows(frame, "pts"))
+    found = {r.feature: r for r in tr.permutation_importance(frame, model, "pts").collect()}
+    assert set(found) == set(inputs) and {r.n for r in found.values()} == {800} and len({r.base_mae for r in found.values()}) == 1
+    assert found["roll5_pts"].importance > 5 and found["is_home"].importance == 0
+    assert all(abs(r.importance) < 0.1 for c, r in found.items() if c != "roll5_pts")
+    assert found["roll5_pts"].permuted_mae - found["roll5_pts"].base_mae == found["roll5_pts"].importance
