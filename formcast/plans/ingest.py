@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from formcast.operators import features as ft
 from formcast.operators import ingest as ing
 from formcast.operators import upkeep
-from formcast.operators.features import game_sides
 from formcast.plans.common import as_date, latest_game_date, next_slate_date, reader, writer
 from formcast.plans.store import materialize, upsert_into
 from formcast.schemas import FEED_MEASURES
