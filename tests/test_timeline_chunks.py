@@ -158,3 +158,15 @@ def test_random_timelines_match_brute_force(spark):
                        None if r[3] is None else round(r[3], 9), None if r[4] is None else round(r[4], 9),
                        r[5], r[6], r[7]) for r in got), key=str)
         assert got == want, chunk_days
+
+
+def test_rows_are_moved_once_with_the_columns_in_use(spark):
+    # Made-up games of one player.
+    base = spark.range(30).selectExpr(
+        "7L AS player_id", "concat('g', id) AS game_id", "date_add(DATE'2024-01-01', CAST(id AS INT)) AS game_date", "'2023-24' AS season",
+        *[f"CAST(id AS {t}) AS {c}" for c, t in (("pts", "INT"), ("min", "DOUBLE"), ("reb", "INT"), ("ast", "INT"), ("fg3m", "INT"), ("fga", "INT"))])
+    for query, unused in ((ft.rest_days, "pts"), (ft.season_means, "fga"), (ft.rolling_means, "season")):
+        plan = query(base)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1, query.__name__
+        below = plan.split("Exchange")[1]
+        assert f"AS {unused}#" not in below and "AS _w" not in below, query.__name__
