@@ -87,3 +87,8 @@ def test_importance_finds_the_input_that_decides(spark):
     assert found["roll5_pts"].importance > 5 and found["is_home"].importance == 0
     assert all(abs(r.importance) < 0.1 for c, r in found.items() if c != "roll5_pts")
     assert found["roll5_pts"].permuted_mae - found["roll5_pts"].base_mae == found["roll5_pts"].importance
+
+
+def test_training_rows_are_read_from_the_feature_table(spark, sf001):
+    files = models._cases(spark, sf001).inputFiles()
+    assert files and all("/features/season=" in f for f in files)
