@@ -37,6 +37,19 @@ def test_retrained_model_is_the_searched_one(spark):
         assert abs(runs[stat]["residual_std"] - summary[stat]["residual_std"]) < 1e-3
 
 
+def test_trees_of_all_stats_are_fitted_on_their_complete_rows(spark):
+    wh = writer(spark, data_dir("sf0.001"), "trees")
+    feats = models.feature_table(wh)
+    settings = dict(tr.DEFAULT_SETTINGS, n_estimators=6, learning_rate=0.5)
+    for r in models.fit_models(wh, feats, settings, stats=("pts", "reb")).collect():
+        rows = tr.training_rows(feats, r.stat)
+        assert (r.n_train, r.train_end_date) == rows.agg(F.count("y"), F.max("game_date")).first()
+        model = tr.load(spark, r.artifact_path)
+        assert len(model.stages[-1].booster().trees) == 6
+        scored = tr.predict(model, feats.na.drop(subset=[r.stat, *stat_inputs(r.stat)]), r.stat, [r.stat]).toPandas()
+        assert (scored[r.stat] - scored.predicted).abs().mean() < 0.9 * (scored[r.stat] - scored[r.stat].mean()).abs().mean()
+
+
 def test_score_all_needs_a_points_model(spark):
     wh = writer(spark, data_dir("sf0.001"), "score")
     feats = models.feature_table(wh)
