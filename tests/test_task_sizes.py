@@ -1,5 +1,8 @@
 """What one task holds in memory doesn't grow with the tables."""
 
+import re
+
+from formcast.plans import ingest
 from formcast.plans.common import writer
 from formcast.sources.tables import OPEN_FILES
 
@@ -26,3 +29,10 @@ def test_more_partitions_than_open_files(spark, tmp_path):
         "id as prediction_id", "id as model_run_id", "id as player_id", "'g' as game_id", "date'2025-11-01' as prediction_date", "1.0D as predicted_pts",
         "2.0D as predicted_reb", "3.0D as predicted_ast", "4.0D as predicted_fg3m", "int(null) as actual_pts").coalesce(1)
     assert wh.overwrite("predictions", runs).exceptAll(runs).isEmpty() and wh["predictions"].count() == 5 * OPEN_FILES
+
+
+def test_only_awaited_logs_are_grouped(spark, sf001):
+    seen = len(_executed(spark))
+    ingest.settle_predictions(spark, sf001)
+    grouped = [p for p in _executed(spark, seen) if "partial_max(pts" in p]
+    assert grouped and all(re.search(r"keys \[2\][^\n]*\n(Right keys[^\n]*\n)?Join type: LeftSemi", p) for p in grouped)
