@@ -2,11 +2,16 @@
 
 import re
 
+from formcast.operators import reports as rp
 from formcast.plans import ingest
-from formcast.plans.common import writer
+from formcast.plans.common import reader, writer
 from formcast.sources.tables import OPEN_FILES
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _executed(spark, since: int = 0) -> list[str]:
     """Plans of the session's queries, without the first ``since``."""
     found = spark._jsparkSession.sharedState().statusStore().executionsList()
@@ -31,6 +36,13 @@ def test_more_partitions_than_open_files(spark, tmp_path):
     assert wh.overwrite("predictions", runs).exceptAll(runs).isEmpty() and wh["predictions"].count() == 5 * OPEN_FILES
 
 
+def test_recent_form_ranks_after_the_shuffle(spark, sf001):
+    wh = reader(spark, sf001)
+    plan = _plan(rp.recent_form(wh["player_game_logs"], wh["games"], "2026-01-01"))
+    below = plan.rsplit("Exchange hashpartitioning(player_id", 1)[1]
+    assert "Sort" in plan and "WindowGroupLimit" not in below and "player_id ASC" not in re.sub(r"\s+", " ", below)
+
+
 def test_only_awaited_logs_are_grouped(spark, sf001):
     seen = len(_executed(spark))
     ingest.settle_predictions(spark, sf001)
