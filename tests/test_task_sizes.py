@@ -3,7 +3,9 @@
 import re
 
 from formcast.operators import reports as rp
-from formcast.plans import ingest
+from formcast.operators import training as tr
+from formcast.operators import validation as val
+from formcast.plans import ingest, models
 from formcast.plans.common import reader, writer
 from formcast.sources.tables import OPEN_FILES
 
@@ -48,3 +50,9 @@ def test_only_awaited_logs_are_grouped(spark, sf001):
     ingest.settle_predictions(spark, sf001)
     grouped = [p for p in _executed(spark, seen) if "partial_max(pts" in p]
     assert grouped and all(re.search(r"keys \[2\][^\n]*\n(Right keys[^\n]*\n)?Join type: LeftSemi", p) for p in grouped)
+
+
+def test_search_scores_its_trials_once(spark, sf001):
+    cases = models._cases(spark, sf001)
+    found = tr.search_settings(cases, val.walk_forward_folds(cases), tr.draw_trials(3))
+    assert "InPandas" not in _plan(found) and found.where("best").count() == 4
