@@ -30,12 +30,12 @@ def predicted_and_actual(predictions: DataFrame, logs: DataFrame) -> DataFrame:
             .join(actual, ["player_id", "game_id"], "left"))
 
 
-def accuracy_over_time(predictions: DataFrame, logs: DataFrame, games: DataFrame) -> DataFrame:
+def accuracy_over_time(predictions: DataFrame, logs: DataFrame, games: DataFrame, partitions: int | None = None) -> DataFrame:
     """Mean error and bias per prediction date, model run and stat, next to the
     error of the player's 10-game mean before the game. Stored actual points come
     before the log's. Pairs without a prediction or a result don't count."""
     mine = logs.join(predictions.select("player_id").distinct(), "player_id", "left_semi")
-    usual = ft.rolling_means(ft.player_logs_as_of(mine, games)).select("player_id", "game_id", *[f"roll10_{s}" for s in STATS])
+    usual = ft.rolling_means(ft.player_logs_as_of(mine, games), partitions).select("player_id", "game_id", *[f"roll10_{s}" for s in STATS])
     rows = F.array(*[F.struct(F.lit(s).alias("stat"), F.col(f"predicted_{s}").alias("predicted"), F.col(f"roll10_{s}").alias("usual"),
                               (F.coalesce("stored_pts", "actual_pts") if s == "pts" else F.col(f"actual_{s}")).alias("actual")) for s in STATS])
     pairs = (predicted_and_actual(predictions, logs).join(usual, ["player_id", "game_id"], "left")

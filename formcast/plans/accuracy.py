@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast import ALL_STATS, COMBOS, STATS
 from formcast.operators import accuracy
 from formcast.operators import registry as reg
-from formcast.plans.common import reader
+from formcast.plans.common import reader, timeline_tasks
 from formcast.plans.features import _LOGS_AS_OF_SQL
 from formcast.plans.reports import _COMBO_RESIDUALS_SQL
 
@@ -38,7 +38,7 @@ LEFT JOIN d ON d.stat = cr.stat AND missed IS NOT NULL AND NOT isnan(missed) GRO
 def accuracy_over_time(spark: SparkSession, root: str) -> DataFrame:
     """Error of the stored predictions per day, model run and stat, beside that of the 10-game mean."""
     wh = reader(spark, root)
-    return accuracy.accuracy_over_time(wh["predictions"], wh["player_game_logs"], wh["games"])
+    return accuracy.accuracy_over_time(wh["predictions"], wh["player_game_logs"], wh["games"], timeline_tasks(wh["player_game_logs"]))
 
 
 def calibration_check(spark: SparkSession, root: str) -> DataFrame:

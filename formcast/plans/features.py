@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators import features as ft
-from formcast.plans.common import as_date, latest_game_date, reader, writer
+from formcast.plans.common import as_date, latest_game_date, reader, timeline_tasks, writer
+from formcast.sources.tables import write_partitioned
 
 # Shared SQL prefix: games up to the default cut-off, and the logs joined to them.
 _LOGS_AS_OF_SQL = """
@@ -182,20 +183,25 @@ def team_logs_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return ft.team_logs_as_of(wh["team_game_logs"], games, as_of)
 
 
+def _timelines(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, int | None]:
+    """The logs as of a date and the number of tasks that their timelines are dealt to."""
+    return player_logs_as_of(spark, root, as_of), timeline_tasks(reader(spark, root)["player_game_logs"])
+
+
 def rolling_means(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return ft.rolling_means(player_logs_as_of(spark, root, as_of))
+    return ft.rolling_means(*_timelines(spark, root, as_of))
 
 
 def season_means(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return ft.season_means(player_logs_as_of(spark, root, as_of))
+    return ft.season_means(*_timelines(spark, root, as_of))
 
 
 def rest_days(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return ft.rest_days(player_logs_as_of(spark, root, as_of))
+    return ft.rest_days(*_timelines(spark, root, as_of))
 
 
 def games_played(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return ft.games_played(player_logs_as_of(spark, root, as_of))
+    return ft.games_played(*_timelines(spark, root, as_of))
 
 
 def matchup_context(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -209,7 +215,8 @@ def opponent_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def feature_matrix(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The feature matrix as a lazy plan (not written)."""
     wh, games, as_of = _inputs(spark, root, as_of)
-    return ft.build_features(wh["player_game_logs"], games, wh["team_game_logs"], as_of)
+    logs = wh["player_game_logs"]
+    return ft.build_features(logs, games, wh["team_game_logs"], as_of, partitions=timeline_tasks(logs))
 
 
 def build_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -218,7 +225,7 @@ def build_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     feats = feature_matrix(spark, root, as_of)
     wh = writer(spark, root, "features")
     path = f"{wh.root}/features"
-    feats.write.mode("overwrite").partitionBy("season").parquet(path)
+    write_partitioned(feats, path, ["season"])
     return spark.read.parquet(path).select(*ft.FEATURE_COLUMNS)
 
 

@@ -2,11 +2,13 @@
 
 import re
 
+import pytest
+
 from formcast.operators import reports as rp
 from formcast.operators import training as tr
 from formcast.operators import validation as val
-from formcast.plans import ingest, models
-from formcast.plans.common import reader, writer
+from formcast.plans import features, ingest, models
+from formcast.plans.common import reader, timeline_tasks, writer
 from formcast.sources.tables import OPEN_FILES
 
 
@@ -52,6 +54,16 @@ def test_only_awaited_logs_are_grouped(spark, sf001):
     assert grouped and all(re.search(r"keys \[2\][^\n]*\n(Right keys[^\n]*\n)?Join type: LeftSemi", p) for p in grouped)
 
 
+@pytest.mark.parametrize("query", ["rolling_means", "season_means", "rest_days", "games_played", "stat_feature_set"])
+def test_timelines_are_dealt_by_rows(spark, sf001, monkeypatch, query):
+    monkeypatch.setattr(features, "timeline_tasks", lambda logs: timeline_tasks(logs, logs.count() // 36))
+    assert re.search(r"hashpartitioning\(player_id#\d+L?, 37\)", _plan(getattr(features, query)(spark, sf001)))
+
+
+def test_short_timelines_are_left_to_spark(spark):
+    assert timeline_tasks(spark.range(100), 10) == 11 and timeline_tasks(spark.range(100)) is None
+
+
 def test_search_scores_its_trials_once(spark, sf001):
     cases = models._cases(spark, sf001)
     found = tr.search_settings(cases, val.walk_forward_folds(cases), tr.draw_trials(3))
